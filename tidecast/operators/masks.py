@@ -133,27 +133,34 @@ def dense_ids(df: DataFrame, name_col: str, id_col: str) -> DataFrame:
     return ordered_positions(names, name_col, id_col)
 
 
-def ordered_positions(df: DataFrame, order_col: str, pos_col: str) -> DataFrame:
-    """Number the rows of ``df`` from 1 in ascending order of a unique column.
+def ordered_positions(df: DataFrame, order_col, pos_col: str, partition_cols=()) -> DataFrame:
+    """Number rows from 1 in ascending order of ``order_col`` (a name or a sort expression),
+    separately within each group of ``partition_cols``.
 
     A distributed ranking: a range-partitioned sort, a row number inside each
-    partition, and per-partition offsets from the (small) table of partition
-    sizes. No step moves all rows into one task.
+    task, and offsets from the small table of per-task counts. No step moves
+    a whole group into one task. Order values must be unique within a group.
     """
-    sorted_df = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
+    parts = [F.col(c) for c in partition_cols]
+    order = F.col(order_col) if isinstance(order_col, str) else order_col
+    sorted_df = df.repartitionByRange(*parts, order).sortWithinPartitions(*parts, order)
     with_pid = sorted_df.withColumn("_pid", F.spark_partition_id())
     local = with_pid.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(F.col(order_col).asc()))
+        "_local", F.row_number().over(Window.partitionBy("_pid", *parts).orderBy(order))
     )
-    sizes = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = with_pid.groupBy(*parts, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+        *[F.col(c).alias(f"_o_{c}") for c in partition_cols],
+        F.col("_pid").alias("_o_pid"),
+        F.sum("_n").over(
+            Window.partitionBy(*parts).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_off"),
     )
-    return (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn(pos_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("int"))
-        .drop("_pid", "_local", "_off")
+    cond = [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in partition_cols] + [F.col("_pid") == F.col("_o_pid")]
+    joined = local.join(broadcast_if_bounded(offsets), cond)
+    return joined.select(
+        *df.columns,
+        (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("int").alias(pos_col),
     )
 
 
