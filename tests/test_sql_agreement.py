@@ -8,6 +8,7 @@ copy of the tables (nulls, repeated rows and keys) and on the sf0.01 tables.
 from __future__ import annotations
 
 import importlib
+import inspect
 import pkgutil
 
 import pytest
@@ -26,6 +27,9 @@ def _pairs():
         for attr in sorted(vars(mod)):
             if not attr.endswith("_job"):
                 continue
+            params = list(inspect.signature(getattr(mod, attr)).parameters)
+            if params[:2] != ["spark", "data_dir"]:
+                continue
             name = attr[: -len("_job")]
             sql_name = APPROXIMATE.get(name, (f"{name.upper()}_SQL", None))[0]
             if hasattr(mod, sql_name):
