@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tidecast.functions.columns import eez_region_key
 from tidecast.operators.climate import point_series
 from tidecast.plans import reconstruct as RC
 from tidecast.plans.common import table
@@ -87,3 +88,28 @@ def test_point_series_matches_brute_force(spark, odd):
     in_cell = g[(g.Lon == first.Lon) & (g.Lat == first.Lat)]
     assert set(got.point_id) == {"a", "b"}
     assert (got.point_id == "a").sum() == len(in_cell) == (got.point_id == "b").sum()
+
+
+def test_eez_region_key_splits_high_seas_by_area(spark):
+    # Zone rows made up for the test: a national zone, high seas with and without an area, no zone.
+    rows = spark.createDataFrame(
+        [("Chile", 87), ("High Seas", 41), ("High Seas", None), (None, 41), ("high seas", 41)],
+        "eez_country_name string, fao_area int",
+    )
+    got = [r.k for r in rows.select(eez_region_key().alias("k")).collect()]
+    assert got == ["EEZ_Chile", "HighSea_FAO_41", "HighSea_FAO_NA", None, "EEZ_high seas"]
+
+
+def test_release_eez_series_matches_brute_force(spark, sf001):
+    rows = RC.allocated_rows(spark, sf001).toPandas()
+    key = rows.eez_country_name.map(lambda n: None if n is None else f"EEZ_{n}")
+    high = rows.eez_country_name == "High Seas"
+    key[high] = "HighSea_FAO_" + rows.fao_area[high].map(lambda a: "NA" if pd.isna(a) else str(int(a)))
+    rows["eez_key"] = key
+    want = rows.groupby(["eez_key", "Year"], dropna=False).NomActive.sum(min_count=0).reset_index()
+    got = RC.release_eez_series_job(spark, sf001).toPandas()
+    assert not got.duplicated(["eez_key", "Year"]).any()
+    merged = got.merge(want, on=["eez_key", "Year"], how="outer", suffixes=("_got", "_want"), indicator=True)
+    assert (merged._merge == "both").all()
+    assert (abs(merged.NomActive_got - merged.NomActive_want) <= 1e-9 * merged.NomActive_want.abs().clip(lower=1)).all()
+    assert got.Year.min() == 1841

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # The catch-all group of effort with no known zone; it is dropped before fitting.
 UNKNOWN_EEZ = "Unknown_EEZ"
 
+# Zone name the EEZ mask gives to cells outside every national zone.
+HIGH_SEAS = "High Seas"
+
 # War years left out of trend fits: 1914-1918 and 1939-1945.
 WAR_YEARS = (1914, 1915, 1916, 1917, 1918, 1939, 1940, 1941, 1942, 1943, 1944, 1945)
 
@@ -81,6 +84,15 @@ def region_key(lme: str | Column = "LME", fao_area: str | Column = "fao_area") -
     )
 
 
+def eez_region_key(eez: str | Column = "eez_country_name", fao_area: str | Column = "fao_area") -> Column:
+    """Zone key that splits the high seas by FAO area: ``HighSea_FAO_<area>`` (``NA`` if no
+    area) for the high seas, ``EEZ_<name>`` for a national zone, null when the zone is unknown."""
+    eez_c, fao_c = col(eez), col(fao_area)
+    return F.when(eez_c == HIGH_SEAS, F.concat(F.lit("HighSea_FAO_"), F.coalesce(fao_c.cast("string"), F.lit("NA")))).when(
+        eez_c.isNotNull(), F.concat(F.lit("EEZ_"), eez_c)
+    )
+
+
 def phase_label(year: str | Column = "Year", phases: Sequence[tuple] = PHASES) -> Column:
     """Model phase of a year from a list of (label, first, last) breaks."""
     y = col(year)

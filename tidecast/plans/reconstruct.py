@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.columns import UNKNOWN_EEZ, region_key, release_phase, sum_or_zero
+from tidecast.functions.columns import UNKNOWN_EEZ, eez_region_key, region_key, release_phase, sum_or_zero
 from tidecast.operators import aggregate as agg
 from tidecast.operators import reconstruct as R
 from tidecast.operators import series as S
@@ -282,6 +282,25 @@ def check_allocation_job(spark: SparkSession, data_dir: str, rel_tol: float = 1e
     )
 
 
+def release_eez_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual effort of the release per zone, the high seas split by FAO area.
+
+    Runs over the allocated history and the observed years (1841-2017, no
+    release cut), summing NomActive per ``eez_key`` and year: ``EEZ_<name>``
+    for a national zone, ``HighSea_FAO_<area>`` for the high seas, null for
+    effort in cells without a zone. Reviewing these series zone by zone shows
+    breaks between the allocated and the observed years. The rows are already
+    reduced to fleet groups, so the aggregate combines map-side into at most
+    zones x years rows.
+    """
+    rows = allocated_rows(spark, data_dir)
+    return (
+        rows.groupBy(eez_region_key().alias("eez_key"), "Year")
+        .agg(sum_or_zero("NomActive").alias("NomActive"))
+        .select("eez_key", "Year", "NomActive")
+    )
+
+
 def _release_sort():
     return [F.col(c).asc_nulls_last() for c in ("LME", "eez_country_name", "Year")]
 
