@@ -43,9 +43,11 @@ def year_from_path(path: str | Column) -> Column:
     """First run of digits in the base name of a file path, as INT.
 
     Folders may hold digits too (``.../y1957/mapped_1957_I_570.csv``), so only
-    the part after the last ``/`` is searched. No digits gives null.
+    the part after the last ``/`` is searched. No digits gives null. The base
+    name is cut with ``substring_index``, not a regular expression, which
+    would be retried from every position of the path.
     """
-    base = F.regexp_extract(col(path), r"([^/]*)$", 1)
+    base = F.substring_index(col(path), "/", -1)
     return F.regexp_extract(base, r"(\d+)", 1).try_cast("int")
 
 
