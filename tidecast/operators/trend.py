@@ -222,5 +222,15 @@ def fit_trends(training: DataFrame, peaks: DataFrame, k_by_region: DataFrame, de
             F.lit(predict_from).alias("predict_from"),
         )
     )
-    fitted = rows.groupBy("policy", "region_key").applyInPandas(_fit_group, FIT_SCHEMA)
+    # The training rows are few, so adaptive execution would pack every group
+    # into one task; the fits cost time per group, not per byte. One partition
+    # per (policy, region), up to the parallelism of the cluster, spreads them
+    # over the cores. The grouping reuses this partitioning, no second shuffle.
+    n_groups = training.select("policy", key).distinct().count()
+    parts = max(1, min(n_groups, training.sparkSession.sparkContext.defaultParallelism))
+    fitted = (
+        rows.repartition(parts, "policy", "region_key")
+        .groupBy("policy", "region_key")
+        .applyInPandas(_fit_group, FIT_SCHEMA)
+    )
     return fitted.withColumnRenamed("region_key", key) if key != "region_key" else fitted

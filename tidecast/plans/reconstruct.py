@@ -1,9 +1,11 @@
 """Reconstruction jobs: trend fits, rebuilt 1841-2017 effort, donor trends, war-policy
 sensitivity, allocation over fleet groups and the effort releases.
 
-The effort facts are scanned once per job: the regional aggregate is stored
-under the session's work folder and both the per-region series (fits) and
-the per-group rows (allocation) are read from it. Small per-region tables
+The effort facts are scanned once per job. Jobs that allocate store the
+regional aggregate of every fleet group under the session's work folder and
+read both the per-region series (fits) and the per-group rows (allocation)
+from it; jobs that only fit and rebuild series sum the records straight to
+region and year. Small per-region tables
 that several steps reuse (catch series, fitted trends) are checkpointed so
 that the Python fit runs once and lineage stays short.
 """
@@ -24,6 +26,7 @@ from tidecast.operators.masks import attach_model_regions, attach_regions, uniqu
 from tidecast.operators.trend import fit_trends
 from tidecast.plans.common import EEZ_MASK_SQL, EFFORT_ROWS_SQL, effort, table
 from tidecast.plans.effort import effort_by_region_table
+from tidecast.plans.series import keyed_effort
 from tidecast.session import checkpoint_root, work_path
 from tidecast.sources.sinks import write_csv, write_parquet
 
@@ -97,15 +100,31 @@ def catch_series_regional(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.groupBy("region", "Year").agg(sum_or_zero("catch_tot").alias("catch_tot"))
 
 
-def k_table(spark: SparkSession, observed: DataFrame, preset: Preset) -> DataFrame:
+def k_table(spark: SparkSession, region_lmes: DataFrame, preset: Preset) -> DataFrame:
+    """Basis size per region: from the LME of each region key under the global preset, none
+    (the default) for model regions. ``region_lmes`` holds (region_key, LME)."""
     if preset.key == "region_key":
-        return R.basis_sizes(observed.select("region_key", "LME").distinct())
+        return R.basis_sizes(region_lmes.select("region_key", "LME").distinct())
     return spark.createDataFrame([], f"{preset.key} string, k int")
 
 
+def effort_region_years(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
+    """Annual nominal effort per region straight from the records, for jobs that need only
+    the per-region series: (key, LME, Year, NomActive) under the global preset, (region,
+    Year, NomActive) for model regions. One map-side combined aggregate; no fleet-group rows
+    are built or stored."""
+    if preset.key == "region_key":
+        keyed = keyed_effort(spark, data_dir)
+        return keyed.groupBy("region_key", "LME", "Year").agg(sum_or_zero("NomActive").alias("NomActive"))
+    e = effort(spark, data_dir).where(F.col("FGroup").isNotNull() & (F.col("FGroup") != UNKNOWN_EEZ))
+    placed = attach_model_regions(e.select("Lon", "Lat", "Year", "NomActive"), table(spark, data_dir, "region_mask"),
+                                  keep_unmatched=False)
+    return placed.groupBy("region", "Year").agg(sum_or_zero("NomActive").alias("NomActive"))
+
+
 @dataclass
 class Reconstruction:
-    observed: DataFrame
+    observed: DataFrame | None
     effort_series: DataFrame
     catch_series: DataFrame
     drivers: DataFrame
@@ -115,20 +134,32 @@ class Reconstruction:
     series: DataFrame
 
 
-def reconstruction(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL) -> Reconstruction:
-    """Every step of the reconstruction for ``preset``, from the stored aggregate to the series."""
+def reconstruction(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL,
+                   with_groups: bool = True) -> Reconstruction:
+    """Every step of the reconstruction for ``preset``, from the observed effort to the series.
+
+    With ``with_groups`` the observed effort of every fleet group is stored
+    once (allocation reads it twice) and the per-region series is summed from
+    it; without, ``observed`` is None and the series is summed from the
+    records directly, which is all the fitting needs.
+    """
     key = preset.key
-    if key == "region_key":
-        observed, catch = observed_effort(spark, data_dir), catch_series(spark, data_dir)
+    global_key = key == "region_key"
+    catch = catch_series(spark, data_dir) if global_key else catch_series_regional(spark, data_dir)
+    if with_groups:
+        observed = observed_effort(spark, data_dir) if global_key else observed_effort_regional(spark, data_dir)
+        by_year = [key, "LME", "Year"] if global_key else [key, "Year"]
+        years = observed.groupBy(*by_year).agg(sum_or_zero("NomActive").alias("NomActive"))
     else:
-        observed, catch = observed_effort_regional(spark, data_dir), catch_series_regional(spark, data_dir)
-    e = _keep(observed.groupBy(key, "Year").agg(sum_or_zero("NomActive").alias("NomActive")))
+        observed, years = None, effort_region_years(spark, data_dir, preset)
+    years = _keep(years)
+    e = years.select(key, "Year", "NomActive")
     c = _keep(catch)
     drivers = S.choose_driver(e, c, key=key)
     ds = S.driver_series(e, c, drivers, key=key)
     peaks = _keep(S.peak_years(ds, key=key))
     training = _keep(S.training_years(ds, peaks, preset.policies, key=key))
-    fits = _keep(fit_trends(training, peaks, k_table(spark, observed, preset), preset.default_k, key=key))
+    fits = _keep(fit_trends(training, peaks, k_table(spark, years, preset), preset.default_k, key=key))
     series = R.reconstruct(e, c, drivers, peaks, training, fits, war_decision=preset.war_decision,
                            fill_gaps=preset.fill_gaps, key=key)
     return Reconstruction(observed, e, c, drivers, peaks, training, fits, series)
@@ -137,7 +168,7 @@ def reconstruction(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL)
 def fit_trends_job(spark: SparkSession, data_dir: str, policies: Sequence[str] = S.POLICIES) -> DataFrame:
     """Smooth log-link trend of each region's driver series under each war policy,
     predicted from 1861 to the peak year."""
-    r = reconstruction(spark, data_dir, Preset(policies=tuple(policies)))
+    r = reconstruction(spark, data_dir, Preset(policies=tuple(policies)), with_groups=False)
     return r.fits.join(r.drivers.select("region_key", "driver"), "region_key").select(
         "policy", "region_key", "driver", "Year", "pred", "k", "edf", "n_fit", "status"
     )
@@ -150,7 +181,7 @@ SERIES_COLUMNS = ["policy", "driver", "Year", "NomActive", "observed", "catch_to
 def reconstruct_effort_series_job(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL) -> DataFrame:
     """Each region's annual effort from 1841, rebuilt from its catch or effort trend,
     with the years left out of the fit flagged."""
-    r = reconstruction(spark, data_dir, preset)
+    r = reconstruction(spark, data_dir, preset, with_groups=False)
     return r.series.select(preset.key, *SERIES_COLUMNS)
 
 
@@ -168,7 +199,7 @@ def borrow_donor_trend_job(spark: SparkSession, data_dir: str,
                            pairs: Sequence[tuple[str, str]] | DataFrame = DONOR_PAIRS) -> DataFrame:
     """Targets' reconstructed effort with the early-year shape of their donors, scaled to the
     target's 1945-1955 level. ``pairs`` lists (target, donor) region keys."""
-    r = reconstruction(spark, data_dir)
+    r = reconstruction(spark, data_dir, with_groups=False)
     if isinstance(pairs, DataFrame):
         pair_df = pairs.select("target", "donor")
     else:
@@ -181,7 +212,7 @@ def borrow_donor_trend_job(spark: SparkSession, data_dir: str,
 def scenario_sensitivity_job(spark: SparkSession, data_dir: str, last_year: int = 1949) -> DataFrame:
     """Total reconstructed effort up to ``last_year`` per region under the three war policies,
     with percentage changes against partial war exclusion."""
-    r = reconstruction(spark, data_dir, Preset(policies=S.POLICIES))
+    r = reconstruction(spark, data_dir, Preset(policies=S.POLICIES), with_groups=False)
     totals = r.series.where(F.col("Year") <= last_year).withColumn(
         "scenario", F.element_at(F.create_map(*[x for p, n in R.POLICY_NAMES.items() for x in (F.lit(p), F.lit(n))]),
                                  F.col("policy"))
