@@ -5,9 +5,9 @@ The effort facts are scanned once per job. Jobs that allocate store the
 regional aggregate of every fleet group under the session's work folder and
 read both the per-region series (fits) and the per-group rows (allocation)
 from it; jobs that only fit and rebuild series sum the records straight to
-region and year. Small per-region tables
-that several steps reuse (catch series, fitted trends) are checkpointed so
-that the Python fit runs once and lineage stays short.
+region and year. Small per-region tables that several steps reuse (series,
+peaks, training years, fitted trends) are written once under the checkpoint
+folder and read back, so the Python fit runs once and lineage stays short.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from tidecast.operators.trend import fit_trends
 from tidecast.plans.common import EEZ_MASK_SQL, EFFORT_ROWS_SQL, effort, table
 from tidecast.plans.effort import effort_by_region_table
 from tidecast.plans.series import keyed_effort
-from tidecast.session import checkpoint_root, work_path
+from tidecast.session import work_path
 from tidecast.sources.sinks import write_csv, write_parquet
 
 # Fleet groups of the global allocation, and of the regional-model allocation.
@@ -58,9 +58,12 @@ REGIONAL = Preset(key="region", fill_gaps=False)
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    """A small per-region table cut from its lineage in the session's checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """A small per-region table cut from its lineage: written once as Parquet under the
+    session's checkpoint folder and read back. Unlike an unpersisted ``checkpoint()``, which
+    runs its plan once to count and again to write, the plan runs once."""
+    out = work_path(df.sparkSession, "kept")
+    df.write.parquet(out)
+    return df.sparkSession.read.parquet(out)
 
 
 def observed_effort(spark: SparkSession, data_dir: str) -> DataFrame:
