@@ -12,14 +12,21 @@ identified by path, so a re-sent file under another folder is a new file.
 * ``aggregate_incremental`` keeps the regional aggregate current: each
   micro-batch is aggregated (after a broadcast join to the cell masks) and
   written as one partial table under ``batch_id=<n>``; a replayed batch
-  overwrites its own folder, so it never counts twice. The current aggregate
-  is the sum of the partials, which are far smaller than the records.
+  overwrites its own folder, so it never counts twice. After each run the
+  new partials are folded into a snapshot (``snapshots/upto=<n>``, the
+  aggregate of every batch up to ``n``); a one-row entry appended to
+  ``snapshot_log`` once the snapshot is complete makes it current. The
+  current aggregate is the latest logged snapshot plus the partials after it,
+  so reading it costs one aggregate and a few partials however many runs
+  came before. A run stopped while writing a snapshot leaves the previous
+  one current; the next run writes it again.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +57,13 @@ def read_compacted(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def aggregate_incremental(spark: SparkSession, root: str, regions: DataFrame, out_dir: str, checkpoint_dir: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, snapshot: bool = True) -> DataFrame:
     """Fold every new delivered file below ``root`` into the regional aggregate stored at ``out_dir``.
 
     ``regions`` maps each cell (Lon, Lat) to LME, fao_area and
     eez_country_name, one row per cell; it is broadcast after a size check.
+    With ``snapshot`` the run ends by folding its partials into a new
+    snapshot; callers that run very often may snapshot every few runs instead.
     """
     cell_regions = broadcast_if_bounded(
         regions.select("Lon", "Lat", "LME", "fao_area", "eez_country_name")
@@ -73,12 +82,64 @@ def aggregate_incremental(spark: SparkSession, root: str, regions: DataFrame, ou
         .start()
     )
     query.awaitTermination()
+    if snapshot:
+        consolidate(spark, out_dir)
     return current_aggregate(spark, out_dir)
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """Last batch id covered by a completed snapshot, None before the first one."""
+    log = _read_or_none(spark, os.path.join(out_dir, "snapshot_log"))
+    return None if log is None else log.agg(F.max("upto")).first()[0]
+
+
+def _base_and_newer(spark: SparkSession, out_dir: str) -> tuple[DataFrame | None, DataFrame | None, int | None]:
+    """(latest snapshot, partials after it with their batch_id, snapshot's last batch)."""
+    upto = latest_snapshot(spark, out_dir)
+    partials = _read_or_none(spark, os.path.join(out_dir, "partials"))
+    if partials is not None and upto is not None:
+        partials = partials.where(F.col("batch_id") > upto)
+    base = None if upto is None else spark.read.parquet(os.path.join(out_dir, "snapshots", f"upto={upto}"))
+    return base, partials, upto
+
+
+def _summed(base: DataFrame | None, partials: DataFrame | None) -> DataFrame:
+    cols = [*agg.EFFORT_REGION_KEYS, *EFFORT_MEASURES]
+    parts = [df.select(*cols) for df in (base, partials) if df is not None]
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return agg.sum_measures(rows, agg.EFFORT_REGION_KEYS, EFFORT_MEASURES).select(*cols)
+
+
+def consolidate(spark: SparkSession, out_dir: str) -> None:
+    """Fold the partials committed since the last snapshot into a new snapshot.
+
+    Runs after the stream has stopped, when every partial present belongs to
+    a committed batch. The snapshot is written first and logged after, so a
+    stop in between leaves the old snapshot current.
+    """
+    base, partials, upto = _base_and_newer(spark, out_dir)
+    if partials is None:
+        return
+    last = partials.agg(F.max("batch_id")).first()[0]
+    if last is None or (upto is not None and last <= upto):
+        return
+    snapshot = os.path.join(out_dir, "snapshots", f"upto={last}")
+    _summed(base, partials.where(F.col("batch_id") <= last)).write.mode("overwrite").parquet(snapshot)
+    log = spark.createDataFrame([(int(last),)], "upto bigint")
+    log.write.mode("append").parquet(os.path.join(out_dir, "snapshot_log"))
+
+
 def current_aggregate(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The regional aggregate as of the last committed micro-batch: the partials summed."""
-    partials = spark.read.parquet(os.path.join(out_dir, "partials"))
-    return agg.sum_measures(partials, agg.EFFORT_REGION_KEYS, EFFORT_MEASURES).select(
-        *agg.EFFORT_REGION_KEYS, *EFFORT_MEASURES
-    )
+    """The regional aggregate as of the last committed micro-batch: the latest snapshot
+    plus the partials written after it, summed."""
+    base, partials, _ = _base_and_newer(spark, out_dir)
+    if base is None and partials is None:
+        raise FileNotFoundError(f"no effort aggregate under {out_dir}")
+    return _summed(base, partials)
