@@ -64,13 +64,31 @@ def cell_regions(grid: DataFrame, claims: DataFrame) -> DataFrame:
     """Overlay of the LME, FAO and EEZ masks: one row per cell found in either.
 
     Columns: Seq, Lon, Lat, LME, fao_area, eez_country_name. Cells missing
-    from a mask hold null for its columns.
+    from a mask hold null for its columns. Grid rows and claim rows are
+    stacked and reduced per cell in one aggregate, a single shuffle: the grid
+    values come from the row with the lowest Seq, the zone from the winning
+    claim (null DISPUTED ignored, undisputed first, then lowest claim_order).
+    ``min_by`` skips rows whose ordering is null, so each side's pick sees
+    only its own rows.
     """
-    cells = unique_cells(grid).select("Seq", *CELL, "LME", "fao_area")
-    eez = resolve_claims(claims.select(*CELL, "FAOname", "DISPUTED", "claim_order")).select(
-        *CELL, F.col("FAOname").alias("eez_country_name")
+    is_grid = F.col("_side") == 0
+    stacked = grid.select(
+        *CELL, "Seq", "LME", "fao_area", F.lit(None).cast("string").alias("FAOname"),
+        F.lit(None).cast("boolean").alias("DISPUTED"), F.lit(None).cast("int").alias("claim_order"),
+        F.lit(0).alias("_side"),
+    ).unionByName(
+        claims.where(F.col("DISPUTED").isNotNull()).select(
+            *CELL, F.lit(None).cast("bigint").alias("Seq"), F.lit(None).cast("int").alias("LME"),
+            F.lit(None).cast("int").alias("fao_area"), "FAOname", "DISPUTED", "claim_order", F.lit(1).alias("_side"),
+        )
+    )
+    grid_pick = F.min_by(F.struct("Seq", "LME", "fao_area"), F.when(is_grid, F.col("Seq")))
+    zone_pick = F.min_by(F.col("FAOname"), F.when(~is_grid, F.struct("DISPUTED", "claim_order")))
+    per_cell = stacked.groupBy(*CELL).agg(grid_pick.alias("g"), zone_pick.alias("eez_country_name"))
+    return per_cell.select(
+        F.col("g.Seq").alias("Seq"), *CELL, F.col("g.LME").alias("LME"), F.col("g.fao_area").alias("fao_area"),
+        "eez_country_name",
     )
-    return cells.join(eez, CELL, "full").select("Seq", *CELL, "LME", "fao_area", "eez_country_name")
 
 
 def attach_regions(facts: DataFrame, regions: DataFrame, how: str = "left") -> DataFrame:
