@@ -113,3 +113,20 @@ def test_release_eez_series_matches_brute_force(spark, sf001):
     assert (merged._merge == "both").all()
     assert (abs(merged.NomActive_got - merged.NomActive_want) <= 1e-9 * merged.NomActive_want.abs().clip(lower=1)).all()
     assert got.Year.min() == 1841
+
+
+def test_region_window_moves_reference_years_and_cut_over(spark, sf001):
+    windows = RC.region_windows(spark, RC.FAO88_HIGH_SEAS_WINDOWS)
+    moved = RC.allocate_effort_job(spark, sf001, windows).toPandas()
+    plain = RC.allocate_effort_job(spark, sf001).toPandas()
+    r = RC.reconstruction(spark, sf001, with_groups=False)
+    series = r.series.where(F.col("policy") == RC.PUBLISHED_POLICY).toPandas()
+    region = moved[moved.region_key == "LME0_FAO_88"]
+    assert len(region) > 0
+    hist, obs = region[region.source == "allocated"], region[region.source == "observed"]
+    assert hist.Year.max() == 1973 and obs.Year.min() >= 1974
+    want = series[(series.region_key == "LME0_FAO_88") & (series.Year < 1974)].set_index("Year").NomActive
+    got = hist.groupby("Year").NomActive.sum()
+    assert (abs(got - want.loc[got.index]) <= 1e-9 * want.loc[got.index].abs().clip(lower=1)).all()
+    others = moved[moved.region_key != "LME0_FAO_88"].NomActive.sum()
+    assert abs(others - plain[plain.region_key != "LME0_FAO_88"].NomActive.sum()) <= 1e-9 * abs(others)

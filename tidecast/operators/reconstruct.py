@@ -188,16 +188,29 @@ def with_borrowed(series: DataFrame, borrowed: DataFrame, key: str = "region_key
     return kept.unionByName(borrowed.select(*series.columns))
 
 
+def with_allocation_window(df: DataFrame, windows: DataFrame | None, key: str) -> DataFrame:
+    """``df`` with the region's window columns ``_first``, ``_last``, ``_cut`` (null where the
+    region keeps the defaults). ``windows`` holds (key, first, last, cut), one row per region."""
+    if windows is None:
+        return df.select("*", *[F.lit(None).cast("int").alias(c) for c in ("_first", "_last", "_cut")])
+    w = windows.select(key, *[F.col(c).cast("int").alias(f"_{c}") for c in ("first", "last", "cut")])
+    return df.join(broadcast_if_bounded(w, SERIES_BROADCAST_ROWS), key, "left")
+
+
 def allocation_shares(observed: DataFrame, groups: Sequence[str], first: int = 1950, last: int = 1960,
-                      key: str = "region_key", measure: str = "NomActive") -> DataFrame:
+                      key: str = "region_key", measure: str = "NomActive",
+                      windows: DataFrame | None = None) -> DataFrame:
     """Each group's share of its region's effort over the reference years, a share of means.
 
     ``observed`` holds one row per (group, Year) or several to be summed.
     The mean is taken over the years the group has rows, so a group seen in
     one year counts as if it fished every year. Shares of a region sum to 1;
-    they are null when the region's means sum to 0.
+    they are null when the region's means sum to 0. ``windows`` may give
+    regions their own reference years (see :func:`with_allocation_window`).
     """
-    annual = observed.where(F.col("Year").between(first, last)).groupBy(key, *groups, "Year").agg(
+    framed = with_allocation_window(observed, windows, key)
+    in_window = F.col("Year").between(F.coalesce("_first", F.lit(first)), F.coalesce("_last", F.lit(last)))
+    annual = framed.where(in_window).groupBy(key, *groups, "Year").agg(
         F.coalesce(F.sum(measure), F.lit(0.0)).alias("annual")
     )
     means = annual.groupBy(key, *groups).agg(F.avg("annual").alias("mean_effort"))
@@ -209,13 +222,17 @@ def allocation_shares(observed: DataFrame, groups: Sequence[str], first: int = 1
 
 
 def allocate(series: DataFrame, shares: DataFrame, groups: Sequence[str], cut_year: int = 1950,
-             key: str = "region_key") -> DataFrame:
-    """Split each region's reconstructed totals before ``cut_year`` over its groups by share.
+             key: str = "region_key", windows: DataFrame | None = None) -> DataFrame:
+    """Split each region's reconstructed totals before ``cut_year`` (or the region's own
+    ``cut`` in ``windows``) over its groups by share.
 
     ``series`` holds (key, Year, NomActive) for one policy. The per-region
     yearly totals are bounded by regions x years and broadcast; the shares,
     which grow with the number of fleet groups, are not shuffled.
     """
-    totals = series.where(F.col("Year") < cut_year).select(key, "Year", F.col("NomActive").alias("_total"))
+    framed = with_allocation_window(series, windows, key)
+    totals = framed.where(F.col("Year") < F.coalesce("_cut", F.lit(cut_year))).select(
+        key, "Year", F.col("NomActive").alias("_total")
+    )
     joined = shares.join(broadcast_if_bounded(totals, SERIES_BROADCAST_ROWS), key)
     return joined.select(key, *groups, "Year", (F.col("_total") * F.col("share")).alias("NomActive"))

@@ -259,28 +259,46 @@ FROM m
 """
 
 
+# Allocation windows of the original run that differ from the default: (region key, first and
+# last reference year, first observed year). Its data held no high-seas records of FAO area 88
+# before 1974, so that region took its shares from 1974-1984 and was rebuilt up to 1973.
+FAO88_HIGH_SEAS_WINDOWS = (("LME0_FAO_88", 1974, 1984, 1974),)
+
+
+def region_windows(spark: SparkSession, rows: Sequence[tuple[str, int, int, int]], key: str = "region_key") -> DataFrame:
+    """Per-region allocation windows from (region, first, last, cut) tuples."""
+    return spark.createDataFrame(list(rows), f"{key} string, first int, last int, cut int")
+
+
 def allocated_rows(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL,
-                   shares_window: tuple[int, int] = (1950, 1960), cut_year: int = 1950) -> DataFrame:
-    """Reconstructed totals before ``cut_year`` split over fleet groups, plus the observed rows."""
+                   shares_window: tuple[int, int] = (1950, 1960), cut_year: int = 1950,
+                   windows: DataFrame | None = None) -> DataFrame:
+    """Reconstructed totals before ``cut_year`` split over fleet groups, plus the observed rows
+    from ``cut_year`` on. ``windows`` (key, first, last, cut) gives regions their own
+    reference years and cut-over year."""
     r = reconstruction(spark, data_dir, preset)
     key = preset.key
     groups = GROUPS if key == "region_key" else REGIONAL_GROUPS
-    shares = R.allocation_shares(r.observed, groups, *shares_window, key=key)
+    shares = R.allocation_shares(r.observed, groups, *shares_window, key=key, windows=windows)
     policy_series = r.series.where(F.col("policy") == preset.policies[0])
-    hist = R.allocate(policy_series, shares, groups, cut_year, key=key).withColumn("source", F.lit("allocated"))
+    hist = R.allocate(policy_series, shares, groups, cut_year, key=key, windows=windows).withColumn(
+        "source", F.lit("allocated")
+    )
     measures = [c for c in ("EffActive", "GT") if c in r.observed.columns]
     for m in measures:
         hist = hist.withColumn(m, F.lit(None).cast("double"))
-    obs = r.observed.where(F.col("Year") >= cut_year).select(
+    observed = R.with_allocation_window(r.observed, windows, key)
+    obs = observed.where(F.col("Year") >= F.coalesce("_cut", F.lit(cut_year))).select(
         key, *groups, "Year", "NomActive", *measures, F.lit("observed").alias("source")
     )
     return hist.select(key, *groups, "Year", "NomActive", *measures, "source").unionByName(obs)
 
 
-def allocate_effort_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_effort_job(spark: SparkSession, data_dir: str, windows: DataFrame | None = None) -> DataFrame:
     """Each region's reconstructed 1841-1949 totals split over fleet groups by their
-    1950-1960 shares, followed by the observed records."""
-    return allocated_rows(spark, data_dir)
+    1950-1960 shares, followed by the observed records. ``windows`` may move a region's
+    reference years and cut-over (see ``FAO88_HIGH_SEAS_WINDOWS``)."""
+    return allocated_rows(spark, data_dir, windows=windows)
 
 
 def check_allocation_job(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9) -> DataFrame:
