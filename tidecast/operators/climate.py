@@ -49,7 +49,7 @@ def zonal_means(annual: DataFrame, cells: DataFrame, region: str = "LME") -> Dat
     sums = valued.groupBy(*LAYER, region, "Year").agg(
         F.sum(F.col("value") * F.col("w")).alias("vw"), F.sum("w").alias("w_valid")
     )
-    return sums.join(F.broadcast(totals), region).select(
+    return sums.join(broadcast_if_bounded(totals), region).select(
         *LAYER, region, "Year",
         (F.col("vw") / F.col("w_all")).alias("mean_all"),
         (F.col("vw") / F.col("w_valid")).alias("mean_valid"),

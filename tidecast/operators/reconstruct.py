@@ -160,7 +160,8 @@ def borrow_trend(series: DataFrame, pairs: DataFrame, reference: tuple[int, int]
     refs = series.where(F.col("Year").between(lo, hi)).groupBy("policy", key).agg(
         F.avg("NomActive").alias("ref")
     )
-    target = series.join(F.broadcast(pairs.select(F.col("target").alias(key), "donor")), key)
+    target_pairs = pairs.select(F.col("target").alias(key), "donor")
+    target = series.join(broadcast_if_bounded(target_pairs, SERIES_BROADCAST_ROWS), key)
     donor = series.select("policy", F.col(key).alias("donor"), "Year", F.col("NomActive").alias("donor_value"))
     joined = (
         target.join(donor, ["policy", "donor", "Year"], "left")

@@ -24,6 +24,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.operators.masks import broadcast_if_bounded
+
 # The grouped fit ships to the Python workers by value, so executors need
 # numpy and pandas but not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -215,7 +217,7 @@ def fit_trends(training: DataFrame, peaks: DataFrame, k_by_region: DataFrame, de
     """
     rows = (
         training.join(peaks.select(key, "peak_year"), key)
-        .join(F.broadcast(k_by_region.select(key, "k")), key, "left")
+        .join(broadcast_if_bounded(k_by_region.select(key, "k")), key, "left")
         .select(
             "policy", F.col(key).alias("region_key"), "Year", F.col("value").cast("double").alias("value"),
             "peak_year", F.coalesce(F.col("k"), F.lit(default_k)).cast("int").alias("k"),
