@@ -8,12 +8,13 @@ from pyspark.sql import types as T
 
 from tidecast.functions.columns import catch_sector_label, sum_or_zero
 from tidecast.operators import aggregate as agg
-from tidecast.operators.masks import attach_regions, unique_cells
+from tidecast.operators.masks import attach_regions
 from tidecast.plans.common import (
     CATCH_KEYED_SQL,
     CATCH_ROWS_SQL,
     CATCH_WITH_REGIONS_SQL,
     FGROUP_LABELS_SQL,
+    grid_cells,
     regions,
     table,
 )
@@ -249,7 +250,7 @@ UNION ALL SELECT 'fgroup', 'lookup_only', code, 0 FROM fl WHERE code NOT IN (SEL
 
 def catch_region_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual catch (reported plus IUU) per reconstruction region key, with record counts."""
-    cells = unique_cells(table(spark, data_dir, "grid_cells")).select("Lon", "Lat", "LME", "fao_area")
+    cells = grid_cells(spark, data_dir).select("Lon", "Lat", "LME", "fao_area")
     catch = agg.catch_with_total(table(spark, data_dir, "catch_cells")).select("Year", "Lon", "Lat", "catch_tot")
     return agg.catch_region_series(attach_regions(catch, cells, "inner")).select("region_key", "Year", "catch_tot", "n_rows")
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidecast.functions.columns import effort_sector_label, nan_to_null, sum_or_zero
-from tidecast.operators import aggregate as agg
-from tidecast.operators.masks import attach_regions, broadcast_if_bounded, unique_cells
-from tidecast.plans.common import EFFORT_ROWS_SQL, EFFORT_WITH_REGIONS_SQL, effort, table
+from tidecast.operators.masks import attach_regions, broadcast_if_bounded
+from tidecast.plans.common import EFFORT_ROWS_SQL, EFFORT_WITH_REGIONS_SQL, effort, grid_cells, table
 from tidecast.plans.effort import effort_by_region_table
 from tidecast.session import work_path
 from tidecast.sources.sinks import write_parquet
@@ -71,7 +70,7 @@ SELECT Year, stage, total, expected, abs(total - expected) <= 1e-9 * greatest(1.
 def check_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality report on raw effort, one row per rule, with counts and shares of all rows."""
     raw = table(spark, data_dir, "effort_cells")
-    cells = unique_cells(table(spark, data_dir, "grid_cells")).select("Lon", "Lat", F.lit(True).alias("_in_grid"))
+    cells = grid_cells(spark, data_dir).select("Lon", "Lat", F.lit(True).alias("_in_grid"))
     with_cell = attach_regions(raw, cells)
     counts = with_cell.agg(
         F.count(F.lit(1)).alias("n"),
@@ -202,7 +201,7 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
 def compare_effort_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """New nominal effort beside the previous release by year, LME, group and sector."""
     keys = ["Year", "LME", "FGroup", "Sector"]
-    cells = unique_cells(table(spark, data_dir, "grid_cells")).select("Lon", "Lat", "LME")
+    cells = grid_cells(spark, data_dir).select("Lon", "Lat", "LME")
     new = (
         attach_regions(effort(spark, data_dir).where(F.col("Sector").isNotNull()), cells)
         .withColumn("Sector", effort_sector_label("Sector"))

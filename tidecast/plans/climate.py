@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.operators import climate as C
-from tidecast.operators.masks import unique_cells
-from tidecast.plans.common import table
+from tidecast.plans.common import grid_cells, table
 
 
 def annual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ FROM ({CLIMATE_MONTHS_SQL}) m GROUP BY 1, 2, 3, 4, 5
 
 def climate_zonal_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latitude-weighted yearly means per LME, run and variable."""
-    cells = unique_cells(table(spark, data_dir, "grid_cells")).select("Lon", "Lat", "LME")
+    cells = grid_cells(spark, data_dir).select("Lon", "Lat", "LME")
     return C.zonal_means(annual(spark, data_dir), cells, "LME")
 
 

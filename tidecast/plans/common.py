@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.operators.aggregate import prepare_effort
-from tidecast.operators.masks import cell_regions
+from tidecast.operators.masks import cell_regions, unique_cells
 from tidecast.sources.tables import read_table
 
 
@@ -23,9 +23,20 @@ def effort(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_effort(table(spark, data_dir, "effort_cells"))
 
 
+def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid cells unique on (Lon, Lat), cached.
+
+    Masks are bounded by the global grid and reused by many joins; caching
+    lets the size check before a broadcast and the broadcast itself, and the
+    jobs of a session, read one materialized copy. Equal plans share one
+    cache entry, so repeated calls add nothing; lost blocks are recomputed.
+    """
+    return unique_cells(table(spark, data_dir, "grid_cells")).cache()
+
+
 def regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlaid LME, FAO and resolved EEZ masks, one row per cell."""
-    return cell_regions(table(spark, data_dir, "grid_cells"), table(spark, data_dir, "eez_claims"))
+    """Overlaid LME, FAO and resolved EEZ masks, one row per cell, cached like :func:`grid_cells`."""
+    return cell_regions(table(spark, data_dir, "grid_cells"), table(spark, data_dir, "eez_claims")).cache()
 
 
 # Effort records with Year from the base file name and NaN measures as null.

@@ -14,10 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidecast.functions.columns import nan_to_null, sum_or_zero
+from tidecast.functions.columns import sum_or_zero
 from tidecast.operators import aggregate as agg
-from tidecast.operators.masks import attach_regions, unique_cells
-from tidecast.plans.common import EFFORT_ROWS_SQL, EFFORT_WITH_REGIONS_SQL, EFFORT_KEYED_SQL, effort, regions, table
+from tidecast.operators.masks import attach_regions
+from tidecast.plans.common import (
+    EFFORT_KEYED_SQL,
+    EFFORT_ROWS_SQL,
+    EFFORT_WITH_REGIONS_SQL,
+    effort,
+    grid_cells,
+    regions,
+    table,
+)
 from tidecast.session import work_path
 from tidecast.sources.sinks import write_csv, write_parquet
 from tidecast.sources.tables import EFFORT_MEASURES
@@ -182,7 +190,7 @@ SELECT 'all', NULL, COALESCE(SUM(NomActive), 0.0) FROM r
 
 def excluded_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of nominal effort in the unknown-EEZ group, per LME and overall."""
-    cells = unique_cells(table(spark, data_dir, "grid_cells")).select("Lon", "Lat", "LME")
+    cells = grid_cells(spark, data_dir).select("Lon", "Lat", "LME")
     with_lme = attach_regions(effort(spark, data_dir).select("Lon", "Lat", "FGroup", "NomActive"), cells)
     return agg.excluded_share(with_lme)
 
@@ -243,7 +251,7 @@ RAW_SECTORS = ["I", "APW", "UP"]
 
 def effort_sector_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nominal effort per year and LME with the three raw sectors side by side (a pivot)."""
-    cells = unique_cells(table(spark, data_dir, "grid_cells")).select("Lon", "Lat", "LME")
+    cells = grid_cells(spark, data_dir).select("Lon", "Lat", "LME")
     e = attach_regions(effort(spark, data_dir).select("Year", "Lon", "Lat", "Sector", "NomActive"), cells)
     present = F.when(F.count(F.lit(1)) > 0, F.coalesce(F.sum("NomActive"), F.lit(0.0)))
     wide = e.groupBy("Year", "LME").pivot("Sector", RAW_SECTORS).agg(present)
@@ -279,7 +287,7 @@ FROM ({EFFORT_ROWS_SQL}) e GROUP BY SAUP, Year
 
 def effort_region_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual nominal effort per reconstruction region key, unknown-EEZ group dropped."""
-    cells = unique_cells(table(spark, data_dir, "grid_cells")).select("Lon", "Lat", "LME", "fao_area")
+    cells = grid_cells(spark, data_dir).select("Lon", "Lat", "LME", "fao_area")
     e = attach_regions(effort(spark, data_dir).select("Year", "Lon", "Lat", "FGroup", "NomActive"), cells, "inner")
     return agg.effort_region_series(e).select("region_key", "Year", "NomActive")
 

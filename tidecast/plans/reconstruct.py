@@ -22,9 +22,9 @@ from tidecast.functions.columns import UNKNOWN_EEZ, eez_region_key, region_key,
 from tidecast.operators import aggregate as agg
 from tidecast.operators import reconstruct as R
 from tidecast.operators import series as S
-from tidecast.operators.masks import attach_model_regions, attach_regions, unique_cells
+from tidecast.operators.masks import attach_model_regions, attach_regions
 from tidecast.operators.trend import fit_trends
-from tidecast.plans.common import EEZ_MASK_SQL, EFFORT_ROWS_SQL, effort, table
+from tidecast.plans.common import EEZ_MASK_SQL, EFFORT_ROWS_SQL, effort, grid_cells, table
 from tidecast.plans.effort import effort_by_region_table
 from tidecast.plans.series import keyed_effort
 from tidecast.session import work_path
@@ -90,7 +90,7 @@ def observed_effort_regional(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catch_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual catch (reported plus IUU) per reconstruction region."""
-    cells = unique_cells(table(spark, data_dir, "grid_cells")).select("Lon", "Lat", "LME", "fao_area")
+    cells = grid_cells(spark, data_dir).select("Lon", "Lat", "LME", "fao_area")
     c = agg.catch_with_total(table(spark, data_dir, "catch_cells"))
     keyed = attach_regions(c, cells, "inner").withColumn("region_key", region_key())
     return keyed.groupBy("region_key", "Year").agg(sum_or_zero("catch_tot").alias("catch_tot"))

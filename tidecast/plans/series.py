@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from tidecast.functions.columns import UNKNOWN_EEZ, region_key, sum_or_zero
 from tidecast.operators import aggregate as agg
 from tidecast.operators import series as S
-from tidecast.operators.masks import attach_model_regions, attach_regions, unique_cells
-from tidecast.plans.common import CATCH_KEYED_SQL, EFFORT_KEYED_SQL, EFFORT_ROWS_SQL, effort, table
+from tidecast.operators.masks import attach_model_regions, attach_regions
+from tidecast.plans.common import CATCH_KEYED_SQL, EFFORT_KEYED_SQL, EFFORT_ROWS_SQL, effort, grid_cells, table
 
 
 def keyed_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effort records in a grid cell, outside the unknown-EEZ group, with their region key."""
-    cells = unique_cells(table(spark, data_dir, "grid_cells")).select("Lon", "Lat", "LME", "fao_area")
+    cells = grid_cells(spark, data_dir).select("Lon", "Lat", "LME", "fao_area")
     e = effort(spark, data_dir).where(F.col("FGroup").isNotNull() & (F.col("FGroup") != UNKNOWN_EEZ))
     return attach_regions(e, cells, "inner").withColumn("region_key", region_key())
 
 
 def keyed_catch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch records in a grid cell with catch_tot and their region key."""
-    cells = unique_cells(table(spark, data_dir, "grid_cells")).select("Lon", "Lat", "LME", "fao_area")
+    cells = grid_cells(spark, data_dir).select("Lon", "Lat", "LME", "fao_area")
     c = agg.catch_with_total(table(spark, data_dir, "catch_cells"))
     return attach_regions(c, cells, "inner").withColumn("region_key", region_key())
 
