@@ -130,3 +130,15 @@ def test_region_window_moves_reference_years_and_cut_over(spark, sf001):
     assert (abs(got - want.loc[got.index]) <= 1e-9 * want.loc[got.index].abs().clip(lower=1)).all()
     others = moved[moved.region_key != "LME0_FAO_88"].NomActive.sum()
     assert abs(others - plain[plain.region_key != "LME0_FAO_88"].NomActive.sum()) <= 1e-9 * abs(others)
+
+
+def test_release_hierarchy_levels_sum_to_the_release_total(spark, sf001):
+    got = RC.release_hierarchy_totals_job(spark, sf001).toPandas()
+    total = RC.allocated_rows(spark, sf001).agg(F.sum("NomActive")).first()[0]
+    assert set(got.level) == {"lme", "eez", "fao", "all"}
+    everything = got[got.level == "all"].NomActive.iloc[0]
+    assert abs(everything - total) <= 1e-9 * abs(total)
+    for level in ("lme", "eez", "fao"):
+        rows = got[got.level == level]
+        assert not rows.value.duplicated().any()
+        assert abs(rows.NomActive.sum() - everything) <= 1e-9 * abs(everything)

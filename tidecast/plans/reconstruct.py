@@ -353,6 +353,13 @@ def release_eez_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def release_hierarchy_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nominal effort of the release (allocated history and observed years) per LME, per EEZ,
+    per FAO area and overall, in one table: after allocation each grouping must still sum to
+    the same total. One pass over the allocated rows with grouping sets."""
+    return agg.hierarchy_totals(allocated_rows(spark, data_dir))
+
+
 def _release_sort():
     return [F.col(c).asc_nulls_last() for c in ("LME", "eez_country_name", "Year")]
 
