@@ -1,0 +1,16 @@
+"""The streamed regional aggregate before any delivered file has arrived."""
+
+from __future__ import annotations
+
+from tidecast.plans.effort import EFFORT_BY_REGION_COLUMNS
+from tidecast.plans.ingest import effort_by_region_stream_job
+
+
+def test_empty_delivery_gives_an_empty_aggregate(spark, odd, tmp_path):
+    root = tmp_path / "files"
+    root.mkdir()
+    out, ckpt = str(tmp_path / "agg"), str(tmp_path / "ckpt")
+    df = effort_by_region_stream_job(spark, str(root), odd, out, ckpt)
+    assert df.columns == EFFORT_BY_REGION_COLUMNS and df.count() == 0
+    # A second run over the still empty folder stays empty.
+    assert effort_by_region_stream_job(spark, str(root), odd, out, ckpt).count() == 0

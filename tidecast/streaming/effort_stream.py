@@ -36,6 +36,13 @@ from tidecast.sources.effort_files import EFFORT_TABLE_COLUMNS, stream_effort_fi
 from tidecast.sources.tables import EFFORT_MEASURES
 
 
+# The regional aggregate before any file has arrived: no rows, the aggregate's columns.
+AGGREGATE_SCHEMA = (
+    "Year int, eez_country_name string, fao_area int, LME int, SAUP int, Gear string, FGroup string, Sector string, "
+    + ", ".join(f"{m} double" for m in EFFORT_MEASURES)
+)
+
+
 def compact_incremental(spark: SparkSession, root: str, out_dir: str, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Convert every new delivered file below ``root`` into the Parquet table at ``out_dir``."""
@@ -141,5 +148,5 @@ def current_aggregate(spark: SparkSession, out_dir: str) -> DataFrame:
     plus the partials written after it, summed."""
     base, partials, _ = _base_and_newer(spark, out_dir)
     if base is None and partials is None:
-        raise FileNotFoundError(f"no effort aggregate under {out_dir}")
+        return spark.createDataFrame([], AGGREGATE_SCHEMA)
     return _summed(base, partials)
