@@ -1,9 +1,10 @@
-"""The streamed regional aggregate before any delivered file has arrived."""
+"""The streamed jobs before any delivered file has arrived."""
 
 from __future__ import annotations
 
 from tidecast.plans.effort import EFFORT_BY_REGION_COLUMNS
-from tidecast.plans.ingest import effort_by_region_stream_job
+from tidecast.plans.ingest import compact_effort_incremental_job, effort_by_region_stream_job
+from tidecast.sources.effort_files import EFFORT_TABLE_COLUMNS
 
 
 def test_empty_delivery_gives_an_empty_aggregate(spark, odd, tmp_path):
@@ -14,3 +15,10 @@ def test_empty_delivery_gives_an_empty_aggregate(spark, odd, tmp_path):
     assert df.columns == EFFORT_BY_REGION_COLUMNS and df.count() == 0
     # A second run over the still empty folder stays empty.
     assert effort_by_region_stream_job(spark, str(root), odd, out, ckpt).count() == 0
+
+
+def test_empty_delivery_gives_an_empty_table(spark, tmp_path):
+    root = tmp_path / "files"
+    root.mkdir()
+    df = compact_effort_incremental_job(spark, str(root), str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    assert df.columns == EFFORT_TABLE_COLUMNS and df.count() == 0

@@ -58,9 +58,19 @@ def compact_incremental(spark: SparkSession, root: str, out_dir: str, checkpoint
     return read_compacted(spark, out_dir)
 
 
+# The converted table before any file has arrived: no rows, the table's columns.
+EFFORT_TABLE_SCHEMA = (
+    "source_file string, delivered timestamp, Year int, Lat double, Lon double, SAUP int, Gear string, "
+    "FGroup string, Sector string, " + ", ".join(f"{m} double" for m in EFFORT_MEASURES)
+)
+
+
 def read_compacted(spark: SparkSession, out_dir: str) -> DataFrame:
     """The converted table: only files committed by the stream's sink log are read."""
-    return spark.read.parquet(out_dir).withColumn("Year", F.col("Year").cast("int")).select(*EFFORT_TABLE_COLUMNS)
+    stored = _read_or_none(spark, out_dir, EFFORT_TABLE_SCHEMA)
+    if stored is None:
+        return spark.createDataFrame([], EFFORT_TABLE_SCHEMA)
+    return stored.select(*EFFORT_TABLE_COLUMNS)
 
 
 def aggregate_incremental(spark: SparkSession, root: str, regions: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -94,11 +104,16 @@ def aggregate_incremental(spark: SparkSession, root: str, regions: DataFrame, ou
     return current_aggregate(spark, out_dir)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet store at ``path``, or None when its folder does not exist yet. With a
+    declared ``schema`` a folder that holds no data files yet reads as an empty table."""
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
