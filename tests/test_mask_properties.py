@@ -1,12 +1,13 @@
-"""The mask overlay against a brute-force version on random small tables with odd rows:
-claims with no DISPUTED value, repeated rows, ties in file order, cells on one side only."""
+"""Mask operators against brute-force versions on random small tables with odd rows:
+claims with no DISPUTED value, repeated rows, ties in file order, cells on one side only,
+and names in any case, with spaces or non-ASCII letters, for the distributed ranking."""
 
 from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tidecast.operators.masks import cell_regions
+from tidecast.operators.masks import cell_regions, ordered_positions
 
 CELLS = [(0.25, 0.25), (0.75, 0.25), (0.25, 0.75), (1.25, 1.25)]
 
@@ -49,3 +50,20 @@ def test_overlay_matches_brute_force(spark, grid, claims):
         row = got[cell]
         assert (row.Seq, row.LME, row.fao_area) == (seq, lme, fao)
         assert row.eez_country_name in names
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["g1", "g2", None]), st.text("abcXYZ é/", max_size=4)), max_size=30),
+    partitions=st.integers(1, 5),
+)
+def test_ordered_positions_match_sorted_order(spark, rows, partitions):
+    # Names made up for the test, with case, spaces, non-ASCII letters, empty text and a null group.
+    rows = sorted(set(rows), key=lambda r: (r[0] is None, r[0] or "", r[1]))
+    df = spark.createDataFrame(rows, "grp string, name string").repartition(partitions)
+    got = {(r.grp, r.name): r.pos for r in ordered_positions(df, "name", "pos", ["grp"]).collect()}
+    want = {}
+    for grp in {g for g, _ in rows}:
+        names = sorted((n for g, n in rows if g == grp), key=lambda n: n.encode("utf-8"))
+        want.update({(grp, n): i + 1 for i, n in enumerate(names)})
+    assert got == want
