@@ -9,13 +9,14 @@ import math
 
 import numpy as np
 
-from tidecast.functions.columns import phase_label, year_from_path
+from tidecast.functions.columns import decode_code, phase_label, year_from_path
 from tidecast.operators import aggregate as agg
 from tidecast.operators import reconstruct as R
 from tidecast.operators import series as S
 from tidecast.operators.climate import spinup_forcing, zonal_means
-from tidecast.operators.grid import rasterize_last_wins
-from tidecast.operators.masks import resolve_claims
+from tidecast.operators.fleet import confidence_set
+from tidecast.operators.grid import rasterize_last_wins, set_extent
+from tidecast.operators.masks import FAO34_PATCH, fill_zone_names, patch_cells, resolve_claims
 from tidecast.operators.trend import fit_log_spline
 
 EFFORT_COLS = (
@@ -194,3 +195,49 @@ def test_spinup_cycles_the_control_years(spark):
     for run in ("obsclim", "ctrlclim"):
         assert got[(run, 1841)] == 1961.0 and got[(run, 1960)] == 1980.0 and got[(run, 1861)] == 1961.0
         assert got[(run, 2010)] == 2010.0
+
+
+def test_model_area_codes_decode_to_names(spark):
+    df = spark.createDataFrame([(0,), (2,), (10,), (None,), (99,)], "model_area int")
+    got = [r.n for r in df.select(decode_code("model_area").alias("n")).collect()]
+    assert got == ["Undefine_sea", "North_Sea", "EBS_Shelf", "Land", None]
+
+
+def test_patch_replaces_the_cell_and_keeps_the_rest(spark):
+    mask = spark.createDataFrame([(-14.75, 12.25, None, 7), (0.25, 0.25, 27, 7)],
+                                 "Lon double, Lat double, fao_area int, LME int")
+    patches = spark.createDataFrame(list(FAO34_PATCH), "Lon double, Lat double, fao_area int")
+    got = {(r.Lon, r.Lat): (r.fao_area, r.LME) for r in patch_cells(mask, patches).collect()}
+    assert got == {(-14.75, 12.25): (34, None), (0.25, 0.25): (27, 7)}
+
+
+def test_zone_names_fill_high_seas_and_joint_zones(spark):
+    # Zone attributes made up for the test: high seas, a named zone, a joint regime without a figure name.
+    rows = [(12, "High Seas", "France", "x", "x", "x"), (120, "Chile EEZ", "Chile", "Chile", "Chile", "Chile"),
+            (130, "Joint regime", "Spain", None, None, None), (None, "Unknown", "Peru", "Peru", "Peru", "Peru")]
+    zones = spark.createDataFrame(
+        rows, "ID_mrgd int, nm_mrgd string, SOVEREIGN1 string, fao_official string, Country_FAO string, "
+              "figure_name string")
+    got = {r.nm_mrgd: r for r in fill_zone_names(zones).collect()}
+    assert (got["High Seas"].ID_mrgd, got["High Seas"].Admin_Country, got["High Seas"].figure_name) == (
+        0, "High Seas", "High Seas")
+    assert (got["Chile EEZ"].ID_mrgd, got["Chile EEZ"].Admin_Country, got["Chile EEZ"].figure_name) == (
+        120, "Chile", "Chile")
+    joint = got["Joint regime"]
+    assert (joint.fao_official, joint.Country_FAO, joint.figure_name, joint.Admin_Country) == ("Spain",) * 4
+    assert got["Unknown"].Admin_Country is None
+
+
+def test_extent_moves_coordinates_without_resampling(spark):
+    cells = spark.createDataFrame([(0.25, -89.75), (359.75, 89.75)], "Lon double, Lat double")
+    got = [(r.Lon, r.Lat) for r in set_extent(cells, (0, 360, -90, 90), (-180, 180, -90, 90)).collect()]
+    assert got == [(-179.75, -89.75), (179.75, 89.75)]
+
+
+def test_confidence_set_keeps_models_up_to_the_level(spark):
+    ranking = spark.createDataFrame(
+        [("s", "F1", "slope", 0.9), ("s", "F1", "intercept", 0.1), ("s", "F2", "slope", 0.97),
+         ("s", "F2", "intercept", 0.03), ("s", "F3", "slope", 0.5), ("s", "F3", "intercept", 0.45)],
+        "source string, Fleet string, model string, weight double")
+    got = {(r.Fleet, r.model) for r in confidence_set(ranking).collect()}
+    assert got == {("F1", "slope"), ("F3", "slope"), ("F3", "intercept")}

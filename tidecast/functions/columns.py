@@ -95,6 +95,33 @@ def eez_region_key(eez: str | Column = "eez_country_name", fao_area: str | Colum
     )
 
 
+# Codes of the regional model-area mask and their names; 0 is sea outside every model area.
+MODEL_AREA_NAMES = {
+    0: "Undefine_sea",
+    1: "Humboldt",
+    2: "North_Sea",
+    3: "Mediterranean",
+    4: "Baltic_Sea",
+    5: "SE_Australia",
+    6: "East_Bass_Strait",
+    7: "Cook_Strait",
+    8: "Hawaiian_long_line",
+    9: "Benguela",
+    10: "EBS_Shelf",
+}
+
+# Name of a cell the model-area mask leaves without a code.
+MODEL_AREA_MISSING = "Land"
+
+
+def decode_code(code: str | Column, names: dict[int, str] = MODEL_AREA_NAMES,
+                missing: str | None = MODEL_AREA_MISSING) -> Column:
+    """Mask code to name through ``names``; a null code becomes ``missing``, an unknown code null."""
+    c = col(code)
+    lookup = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
+    return F.when(c.isNull(), F.lit(missing)).otherwise(F.try_element_at(lookup, c))
+
+
 def phase_label(year: str | Column = "Year", phases: Sequence[tuple] = PHASES) -> Column:
     """Model phase of a year from a list of (label, first, last) breaks."""
     y = col(year)

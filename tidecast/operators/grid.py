@@ -172,3 +172,17 @@ def lost_features(polygons: DataFrame, cells: DataFrame) -> DataFrame:
         .join(alone, "feature_id", "left")
         .select("layer", "feature_id", "region", F.coalesce("n_alone", F.lit(0)).cast("long").alias("n_alone"))
     )
+
+
+def set_extent(cells: DataFrame, source: tuple[float, float, float, float],
+               target: tuple[float, float, float, float]) -> DataFrame:
+    """Relabel cell coordinates from the ``source`` box to the ``target`` box, each
+    (xmin, xmax, ymin, ymax), without resampling: the cells keep their order and count and
+    only Lon and Lat move, linearly, as when a raster's extent is reset."""
+    sx0, sx1, sy0, sy1 = source
+    tx0, tx1, ty0, ty1 = target
+    fx, fy = (tx1 - tx0) / (sx1 - sx0), (ty1 - ty0) / (sy1 - sy0)
+    return cells.withColumns({
+        "Lon": F.lit(tx0) + (F.col("Lon") - F.lit(sx0)) * F.lit(fx),
+        "Lat": F.lit(ty0) + (F.col("Lat") - F.lit(sy0)) * F.lit(fy),
+    })

@@ -208,3 +208,43 @@ def zone_country_codes(claims: DataFrame, countries: DataFrame) -> DataFrame:
 def _name_key(c: str):
     """Names compared without case and outer white space."""
     return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+
+
+# A cell the FAO mask leaves empty although it lies in FAO area 34 (between an EEZ and an LME).
+FAO34_PATCH = ((-14.75, 12.25, 34),)
+
+# Zone ids up to this value are high-seas areas in the merged FAO and EEZ layer.
+HIGH_SEAS_MAX_ID = 88
+
+
+def patch_cells(mask: DataFrame, patches: DataFrame) -> DataFrame:
+    """Upsert hand-made cell rows into a mask: a patch replaces the mask's rows of its cell,
+    other rows stay. Patches may carry a subset of the mask's columns; the rest are null."""
+    kept = mask.join(patches.select(*CELL).distinct(), CELL, "left_anti")
+    return kept.unionByName(patches, allowMissingColumns=True).select(*mask.columns)
+
+
+def fill_zone_names(zones: DataFrame) -> DataFrame:
+    """Name the zones of the merged FAO and EEZ layer.
+
+    Ids up to ``HIGH_SEAS_MAX_ID`` become 0 and are administered by ``High Seas``;
+    other zones by their first sovereign. Zones without a figure name (joint
+    regimes, overlapping claims) take the first sovereign's name in
+    ``fao_official``, ``Country_FAO`` and ``figure_name``; all three test the
+    original ``figure_name``. A zone whose merged name is ``High Seas`` keeps it
+    as its figure name.
+    """
+    high_seas = F.col("ID_mrgd") <= HIGH_SEAS_MAX_ID
+    unnamed = F.col("figure_name").isNull()
+    sovereign = F.col("SOVEREIGN1")
+    return zones.select(
+        *[c for c in zones.columns if c not in ("ID_mrgd", "fao_official", "Country_FAO", "figure_name")],
+        F.when(high_seas, F.lit(0)).otherwise(F.col("ID_mrgd")).alias("ID_mrgd"),
+        F.when(high_seas, F.lit("High Seas")).when(F.col("ID_mrgd").isNotNull(), sovereign).alias("Admin_Country"),
+        F.when(unnamed, sovereign).otherwise(F.col("fao_official")).alias("fao_official"),
+        F.when(unnamed, sovereign).otherwise(F.col("Country_FAO")).alias("Country_FAO"),
+        F.when(F.col("nm_mrgd") == "High Seas", F.col("nm_mrgd"))
+        .when(unnamed, sovereign)
+        .otherwise(F.col("figure_name"))
+        .alias("figure_name"),
+    )
