@@ -1,10 +1,10 @@
-"""The streamed jobs before any delivered file has arrived."""
+"""Reading delivered effort files: the streamed jobs before any file has arrived, and reads of named files."""
 
 from __future__ import annotations
 
 from tidecast.plans.effort import EFFORT_BY_REGION_COLUMNS
 from tidecast.plans.ingest import compact_effort_incremental_job, effort_by_region_stream_job
-from tidecast.sources.effort_files import EFFORT_TABLE_COLUMNS
+from tidecast.sources.effort_files import EFFORT_TABLE_COLUMNS, read_effort_files
 
 
 def test_empty_delivery_gives_an_empty_aggregate(spark, odd, tmp_path):
@@ -22,3 +22,16 @@ def test_empty_delivery_gives_an_empty_table(spark, tmp_path):
     root.mkdir()
     df = compact_effort_incremental_job(spark, str(root), str(tmp_path / "table"), str(tmp_path / "ckpt"))
     assert df.columns == EFFORT_TABLE_COLUMNS and df.count() == 0
+
+
+def test_named_files_only_are_read(spark, tmp_path):
+    # Delivered files made up for the test: two years, two sectors, one folder with digits of its own.
+    header = "delivered,Lat,Lon,SAUP,Gear,FGroup,Sector,NomActive,EffActive,NV,P,GT\n"
+    line = "2020-01-01 00:00:00,0.25,0.25,{saup},Trawl,demersal,{sector},1.0,1.0,1.0,1.0,\n"
+    for folder, year, sector, saup in (("d1999", 1990, "I", 1), ("d1999", 1990, "UP", 2), ("x", 1991, "I", 3)):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / f"mapped_{year}_{sector}_{saup}.csv").write_text(header + line.format(saup=saup, sector=sector))
+    rows = read_effort_files(spark, str(tmp_path), years=[1990, 1985], sectors=["I"]).collect()
+    assert [(r.source_file, r.Year, r.SAUP) for r in rows] == [("d1999/mapped_1990_I_1.csv", 1990, 1)]
+    assert read_effort_files(spark, str(tmp_path), years=[1991]).count() == 1
+    assert read_effort_files(spark, str(tmp_path)).count() == 3

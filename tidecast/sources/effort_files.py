@@ -15,6 +15,7 @@ null; timestamps are ``yyyy-MM-dd HH:mm:ss[.SSSSSS]`` in UTC.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,9 +74,24 @@ def to_effort_table(raw: DataFrame, root: str) -> DataFrame:
     return out.select(*EFFORT_TABLE_COLUMNS)
 
 
-def read_effort_files(spark: SparkSession, root: str) -> DataFrame:
-    """All delivered CSV files below ``root`` as effort rows (batch read)."""
-    raw = spark.read.options(**CSV_OPTIONS).schema(DELIVERED_FILE_SCHEMA).csv(root)
+def name_filter(years: Sequence[int] | None = None, sectors: Sequence[str] | None = None) -> str:
+    """File-name glob for the delivered files of some years and sectors (all when None):
+    ``mapped_<Year>_<Sector>_<SAUP>.csv``. Combinations with no file are simply not matched."""
+
+    def alternatives(values) -> str:
+        return "*" if values is None else "{" + ",".join(str(v) for v in values) + "}"
+
+    return f"mapped_{alternatives(years)}_{alternatives(sectors)}_*.csv"
+
+
+def read_effort_files(spark: SparkSession, root: str, years: Sequence[int] | None = None,
+                      sectors: Sequence[str] | None = None) -> DataFrame:
+    """The delivered CSV files below ``root`` as effort rows (batch read); with ``years`` or
+    ``sectors`` only the files so named are listed and read, the rest are never opened."""
+    options = dict(CSV_OPTIONS)
+    if years is not None or sectors is not None:
+        options["pathGlobFilter"] = name_filter(years, sectors)
+    raw = spark.read.options(**options).schema(DELIVERED_FILE_SCHEMA).csv(root)
     return to_effort_table(raw.select("*", "_metadata"), root)
 
 
