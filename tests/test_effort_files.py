@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tidecast.plans.effort import EFFORT_BY_REGION_COLUMNS
-from tidecast.plans.ingest import compact_effort_incremental_job, effort_by_region_stream_job
+from tidecast.plans.ingest import compact_effort_incremental_job, effort_by_region_stream_job, ingest_effort_files_job
 from tidecast.sources.effort_files import EFFORT_TABLE_COLUMNS, read_effort_files
 
 
@@ -35,3 +35,19 @@ def test_named_files_only_are_read(spark, tmp_path):
     assert [(r.source_file, r.Year, r.SAUP) for r in rows] == [("d1999/mapped_1990_I_1.csv", 1990, 1)]
     assert read_effort_files(spark, str(tmp_path), years=[1991]).count() == 1
     assert read_effort_files(spark, str(tmp_path)).count() == 3
+
+
+def test_reingesting_a_year_keeps_the_other_years(spark, tmp_path):
+    # Delivered files made up for the test.
+    header = "delivered,Lat,Lon,SAUP,Gear,FGroup,Sector,NomActive,EffActive,NV,P,GT\n"
+    line = "2020-01-01 00:00:00,0.25,0.25,1,Trawl,demersal,{sector},NaN,1.0,1.0,1.0,\n"
+    root = tmp_path / "files"
+    root.mkdir()
+    for year, sector in ((1990, "I"), (1990, "UP"), (1991, "I")):
+        (root / f"mapped_{year}_{sector}_1.csv").write_text(header + line.format(sector=sector))
+    out = str(tmp_path / "table")
+    first = ingest_effort_files_job(spark, str(root), out).collect()
+    again = ingest_effort_files_job(spark, str(root), out, years=[1990]).collect()
+    assert len(first) == len(again) == 3
+    assert sorted((r.Year, r.Sector) for r in again) == [(1990, "I"), (1990, "UP"), (1991, "I")]
+    assert all(r.NomActive is None for r in again)
