@@ -241,3 +241,15 @@ def test_confidence_set_keeps_models_up_to_the_level(spark):
         "source string, Fleet string, model string, weight double")
     got = {(r.Fleet, r.model) for r in confidence_set(ranking).collect()}
     assert got == {("F1", "slope"), ("F3", "slope"), ("F3", "intercept")}
+
+
+def test_region_without_reference_groups_keeps_empty_history_on_request(spark):
+    observed = spark.createDataFrame([("R", "A", 1955, 10.0)], "region string, Gear string, Year int, NomActive double")
+    shares = R.allocation_shares(observed, ["Gear"], key="region")
+    series = spark.createDataFrame([("R", 1900, 100.0), ("Q", 1900, 40.0), ("Q", 1901, 50.0)],
+                                   "region string, Year int, NomActive double")
+    dropped = R.allocate(series, shares, ["Gear"], key="region").collect()
+    assert [(r.region, r.Gear, r.NomActive) for r in dropped] == [("R", "A", 100.0)]
+    kept = R.allocate(series, shares, ["Gear"], key="region", keep_unshared=True).collect()
+    assert sorted((r.region, r.Year, r.Gear, r.NomActive) for r in kept if r.region == "Q") == [
+        ("Q", 1900, None, None), ("Q", 1901, None, None)]

@@ -223,17 +223,27 @@ def allocation_shares(observed: DataFrame, groups: Sequence[str], first: int = 1
 
 
 def allocate(series: DataFrame, shares: DataFrame, groups: Sequence[str], cut_year: int = 1950,
-             key: str = "region_key", windows: DataFrame | None = None) -> DataFrame:
+             key: str = "region_key", windows: DataFrame | None = None, keep_unshared: bool = False) -> DataFrame:
     """Split each region's reconstructed totals before ``cut_year`` (or the region's own
     ``cut`` in ``windows``) over its groups by share.
 
     ``series`` holds (key, Year, NomActive) for one policy. The per-region
     yearly totals are bounded by regions x years and broadcast; the shares,
-    which grow with the number of fleet groups, are not shuffled.
+    which grow with the number of fleet groups, are not shuffled. A region
+    with no shares (no groups in its reference years) gets no rows, or with
+    ``keep_unshared`` one row per year with null groups and null effort.
     """
     framed = with_allocation_window(series, windows, key)
     totals = framed.where(F.col("Year") < F.coalesce("_cut", F.lit(cut_year))).select(
         key, "Year", F.col("NomActive").alias("_total")
     )
     joined = shares.join(broadcast_if_bounded(totals, SERIES_BROADCAST_ROWS), key)
-    return joined.select(key, *groups, "Year", (F.col("_total") * F.col("share")).alias("NomActive"))
+    allocated = joined.select(key, *groups, "Year", (F.col("_total") * F.col("share")).alias("NomActive"))
+    if not keep_unshared:
+        return allocated
+    shared = shares.select(key).distinct()
+    unshared = totals.join(shared, key, "left_anti").select(
+        key, *[F.lit(None).alias(g) for g in groups], "Year", F.lit(None).cast("double").alias("NomActive")
+    )
+    typed = unshared.select(*[F.col(c).cast(allocated.schema[c].dataType) for c in allocated.columns])
+    return allocated.unionByName(typed)

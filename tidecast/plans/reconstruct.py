@@ -44,17 +44,20 @@ RELEASE_EFFORT_REGIONAL_COLUMNS = ["Year", "Sector", "region", "SAUP", "Gear", "
 
 @dataclass(frozen=True)
 class Preset:
-    """Settings of one reconstruction: region key, war policy, gap filling and basis sizes."""
+    """Settings of one reconstruction: region key, war policy, gap filling, basis sizes, and
+    whether allocation keeps the history of regions with no groups in the reference years
+    (as rows without groups or effort) instead of leaving it out."""
 
     key: str = "region_key"
     policies: tuple[str, ...] = (PUBLISHED_POLICY,)
     war_decision: str = "no-add"
     fill_gaps: bool = True
     default_k: int = 6
+    keep_unshared: bool = False
 
 
 GLOBAL = Preset()
-REGIONAL = Preset(key="region", fill_gaps=False)
+REGIONAL = Preset(key="region", fill_gaps=False, keep_unshared=True)
 
 
 def _keep(df: DataFrame) -> DataFrame:
@@ -281,9 +284,8 @@ def allocated_rows(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL,
     groups = GROUPS if key == "region_key" else REGIONAL_GROUPS
     shares = R.allocation_shares(r.observed, groups, *shares_window, key=key, windows=windows)
     policy_series = r.series.where(F.col("policy") == preset.policies[0])
-    hist = R.allocate(policy_series, shares, groups, cut_year, key=key, windows=windows).withColumn(
-        "source", F.lit("allocated")
-    )
+    hist = R.allocate(policy_series, shares, groups, cut_year, key=key, windows=windows,
+                      keep_unshared=preset.keep_unshared).withColumn("source", F.lit("allocated"))
     measures = [c for c in ("EffActive", "GT") if c in r.observed.columns]
     for m in measures:
         hist = hist.withColumn(m, F.lit(None).cast("double"))
