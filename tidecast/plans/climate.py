@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.operators import climate as C
+from tidecast.operators.masks import model_region_bridge
 from tidecast.plans.common import grid_cells, table
 
 
@@ -52,6 +53,27 @@ GROUP BY 1, 2, 3, 4
 """
 
 
+def climate_zonal_mean_regional_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latitude-weighted yearly means per overlapping model region, run and variable: the
+    climate forcing of the regional models. A cell counts in every region holding it;
+    repeated mask rows count once."""
+    cells = model_region_bridge(table(spark, data_dir, "region_mask"))
+    return C.zonal_means(annual(spark, data_dir), cells, "region")
+
+
+CLIMATE_ZONAL_MEAN_REGIONAL_SQL = f"""
+WITH a AS ({CLIMATE_ANNUAL_CELL_MEAN_SQL}),
+g AS (SELECT Lon, Lat, region, cos(radians(Lat)) AS w FROM (SELECT DISTINCT Lon, Lat, region FROM region_mask) m),
+tot AS (SELECT region, SUM(w) AS w_all FROM g GROUP BY 1)
+SELECT a.run, a.variable, g.region, a.Year,
+       SUM(a.value * g.w) / MIN(tot.w_all) AS mean_all,
+       SUM(a.value * g.w) / SUM(g.w) AS mean_valid
+FROM a JOIN g ON g.Lon = a.Lon AND g.Lat = a.Lat JOIN tot ON tot.region = g.region
+WHERE a.value IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+
 def climate_spinup_forcing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly forcing from 1841 for both runs, cycling the control run's 1961-1980 years."""
     return C.spinup_forcing(annual(spark, data_dir)).select("run", "variable", "Lon", "Lat", "Year", "value")
