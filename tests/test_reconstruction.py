@@ -142,3 +142,11 @@ def test_release_hierarchy_levels_sum_to_the_release_total(spark, sf001):
         rows = got[got.level == level]
         assert not rows.value.duplicated().any()
         assert abs(rows.NomActive.sum() - everything) <= 1e-9 * abs(everything)
+
+
+def test_regional_allocation_laws(spark, sf001):
+    check = RC.check_allocation_job(spark, sf001, preset=RC.REGIONAL).toPandas()
+    assert len(check) > 0 and "region" in check.columns
+    with_groups = check[check.n_groups > 0]
+    assert with_groups.shares_ok.all() and with_groups.totals_ok.all()
+    assert (check[check.n_groups == 0].years_unallocated > 0).all()

@@ -303,34 +303,40 @@ def allocate_effort_job(spark: SparkSession, data_dir: str, windows: DataFrame |
     return allocated_rows(spark, data_dir, windows=windows)
 
 
-def check_allocation_job(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9) -> DataFrame:
-    """Per region: shares sum to one, and allocated rows sum to the reconstructed yearly totals."""
-    r = reconstruction(spark, data_dir)
-    shares = R.allocation_shares(r.observed, GROUPS)
-    share_sums = shares.groupBy("region_key").agg(
+def check_allocation_job(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9,
+                         preset: Preset = GLOBAL) -> DataFrame:
+    """Per region: shares sum to one, and allocated rows sum to the reconstructed yearly totals.
+    Under the regional preset the region column is ``region``; a region kept without groups
+    shows as unallocated years."""
+    r = reconstruction(spark, data_dir, preset)
+    key = preset.key
+    groups = GROUPS if key == "region_key" else REGIONAL_GROUPS
+    shares = R.allocation_shares(r.observed, groups, key=key)
+    share_sums = shares.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_groups"), F.sum("share").alias("share_sum")
     )
     series = r.series.where((F.col("policy") == PUBLISHED_POLICY) & (F.col("Year") < 1950)).select(
-        "region_key", "Year", F.col("NomActive").alias("total")
+        key, "Year", F.col("NomActive").alias("total")
     )
-    allocated = R.allocate(r.series.where(F.col("policy") == PUBLISHED_POLICY), shares, GROUPS).groupBy(
-        "region_key", "Year"
+    policy_series = r.series.where(F.col("policy") == PUBLISHED_POLICY)
+    allocated = R.allocate(policy_series, shares, groups, key=key, keep_unshared=preset.keep_unshared).groupBy(
+        key, "Year"
     ).agg(F.sum("NomActive").alias("allocated"))
-    diff = series.join(allocated, ["region_key", "Year"], "left").withColumn(
+    diff = series.join(allocated, [key, "Year"], "left").withColumn(
         "rel_diff", F.abs(F.col("allocated") - F.col("total")) / F.greatest(F.abs(F.col("total")), F.lit(1e-300))
     )
-    per_region = diff.groupBy("region_key").agg(
+    per_region = diff.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_years"),
         F.sum("total").alias("reconstructed_total"),
         F.sum("allocated").alias("allocated_total"),
         F.max("rel_diff").alias("max_rel_diff"),
         F.count_if(F.col("allocated").isNull() & F.col("total").isNotNull()).alias("years_unallocated"),
     )
-    out = per_region.join(share_sums, "region_key", "left")
+    out = per_region.join(share_sums, key, "left")
     shares_ok = F.coalesce(F.abs(F.col("share_sum") - 1.0) <= 1e-9, F.lit(False))
     totals_ok = F.coalesce(F.col("max_rel_diff") <= rel_tol, F.lit(False)) & (F.col("years_unallocated") == 0)
     return out.select(
-        "region_key", F.coalesce("n_groups", F.lit(0)).alias("n_groups"), "share_sum", "n_years",
+        key, F.coalesce("n_groups", F.lit(0)).alias("n_groups"), "share_sum", "n_years",
         "reconstructed_total", "allocated_total", "max_rel_diff", "years_unallocated",
         shares_ok.alias("shares_ok"), totals_ok.alias("totals_ok"),
     )
