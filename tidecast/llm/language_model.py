@@ -27,7 +27,7 @@ from tidecast.llm.shingles import windows, word_hashes
 
 ORDER = 2
 BACKOFF = 0.4
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 
 
 def ngrams(texts: list[str | None], order: int) -> tuple[list[np.ndarray], np.ndarray]:
