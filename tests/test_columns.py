@@ -29,7 +29,8 @@ def test_region_key_splits_lme_zero_by_area(spark):
 
 def test_number_text_turns_unreadable_into_null(spark):
     # Number texts made up for the test, with the dirt the fleet tables carry.
-    rows = [(" 1,234.5 ", 1234.5), ("NA", None), ("", None), ("n/a", None), ("12", 12.0), ("1e3", 1000.0), ("abc", None)]
+    rows = [(" 1,234.5 ", 1234.5), ("NA", None), ("", None), ("n/a", None), ("12", 12.0), ("1e3", 1000.0), ("abc", None),
+            ("12d", None), ("5f", None), ("Infinity", None), ("-.5", -0.5), ("7.", 7.0)]
     df = spark.createDataFrame(rows, "t string, want double")
     got = df.select(parse_number_text("t").alias("got"), "want").collect()
     assert all(r.got == r.want for r in got), got

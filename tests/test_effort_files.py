@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import time
+from types import SimpleNamespace
+
+import pytest
+from pyspark.sql import types as T
+
+from tidecast import session
 from tidecast.plans.effort import EFFORT_BY_REGION_COLUMNS
 from tidecast.plans.ingest import compact_effort_incremental_job, effort_by_region_stream_job, ingest_effort_files_job
 from tidecast.sources.effort_files import EFFORT_TABLE_COLUMNS, read_effort_files
+from tidecast.sources.sinks import read_csv, write_csv
 
 
 def test_empty_delivery_gives_an_empty_aggregate(spark, odd, tmp_path):
@@ -51,3 +60,40 @@ def test_reingesting_a_year_keeps_the_other_years(spark, tmp_path):
     assert len(first) == len(again) == 3
     assert sorted((r.Year, r.Sector) for r in again) == [(1990, "I"), (1990, "UP"), (1991, "I")]
     assert all(r.NomActive is None for r in again)
+
+
+def test_files_with_old_modification_times_are_not_lost(spark, odd, tmp_path):
+    # Delivered files made up for the test; the second arrives later but carries an older time.
+    header = "delivered,Lat,Lon,SAUP,Gear,FGroup,Sector,NomActive,EffActive,NV,P,GT\n"
+    line = "2020-01-01 00:00:00,0.25,0.25,{saup},Trawl,demersal,I,1.0,1.0,1.0,1.0,\n"
+    root = tmp_path / "files"
+    root.mkdir()
+    for saup, age in ((1, 0), (2, 30), (3, 400)):
+        file = root / f"mapped_1990_I_{saup}.csv"
+        file.write_text(header + line.format(saup=saup))
+        os.utime(file, (time.time() - age * 86400,) * 2)
+        table = compact_effort_incremental_job(spark, str(root), str(tmp_path / "table"), str(tmp_path / "ckpt"))
+        totals = effort_by_region_stream_job(spark, str(root), odd, str(tmp_path / "agg"), str(tmp_path / "ckpt2"))
+        assert sorted(r.SAUP for r in table.collect()) == sorted(r.SAUP for r in totals.collect()) == list(range(1, saup + 1))
+
+
+def test_quoted_empty_text_and_escaped_file_names(spark, tmp_path):
+    # A delivered file made up for the test, with a space, a plus and a percent sign in its name.
+    header = "delivered,Lat,Lon,SAUP,Gear,FGroup,Sector,NomActive,EffActive,NV,P,GT\n"
+    (tmp_path / "mapped 1990+5%_I_1.csv").write_text(header + '2020-01-01 00:00:00,0.25,0.25,1,"",demersal,,1.0,1.0,1.0,1.0,\n')
+    row = read_effort_files(spark, str(tmp_path)).first()
+    assert (row.source_file, row.Year, row.Gear, row.Sector) == ("mapped 1990+5%_I_1.csv", 1990, "", None)
+
+
+def test_csv_keeps_padded_empty_and_null_text_apart(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("t", T.StringType())])
+    rows = [(1, "  padded "), (2, ""), (3, None), (4, 'a "quoted", text'), (5, " ")]
+    write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "out"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "out"), schema).collect())) == rows
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    conf = SimpleNamespace(get=lambda key, default: default)
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None, getConf=lambda: conf)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.checkpoint_root(SimpleNamespace(sparkContext=context))

@@ -13,7 +13,7 @@ from tidecast.functions.columns import decode_code, phase_label, year_from_path
 from tidecast.operators import aggregate as agg
 from tidecast.operators import reconstruct as R
 from tidecast.operators import series as S
-from tidecast.operators.climate import spinup_forcing, zonal_means
+from tidecast.operators.climate import point_series, spinup_forcing, zonal_means
 from tidecast.operators.fleet import confidence_set
 from tidecast.operators.grid import rasterize_last_wins, set_extent
 from tidecast.operators.masks import FAO34_PATCH, fill_zone_names, patch_cells, resolve_claims
@@ -133,6 +133,19 @@ def test_catch_trend_scales_baseline_effort(spark):
     assert out[1952].NomActive == 1000.0 and out[1956].NomActive is None
 
 
+def test_missing_history_stays_missing(spark):
+    # A catch peak in 1940 leaves no trend for the later years, and no effort was seen in the reference years.
+    effort = spark.createDataFrame([("R", 1980, 5.0)], "region_key string, Year int, NomActive double")
+    catch = spark.createDataFrame([("R", y, 10.0) for y in range(1900, 1941)], "region_key string, Year int, catch_tot double")
+    drivers = spark.createDataFrame([("R", "catch")], "region_key string, driver string")
+    peaks = spark.createDataFrame([("R", 1940, 0)], "region_key string, peak_year int, n_after bigint")
+    training = spark.createDataFrame([("include", "R", 1900, 10.0)], "policy string, region_key string, Year int, value double")
+    fits = spark.createDataFrame([("include", "R", y, 1.0, "ok") for y in range(1861, 1941)],
+                                 "policy string, region_key string, Year int, pred double, status string")
+    out = {r.Year: r.NomActive for r in R.reconstruct(effort, catch, drivers, peaks, training, fits).collect()}
+    assert {out[y] for y in range(1841, 1950)} == {None} and out[1980] == 5.0
+
+
 def test_donor_shape_scaled_to_target_level(spark):
     rows = [("p", "D", "catch", y, 80.0, None, None, "observed", 1960, "ok") for y in range(1945, 1956)]
     rows += [("p", "T", "effort", y, 400.0, None, None, "observed", 1960, "ok") for y in range(1945, 1956)]
@@ -253,3 +266,12 @@ def test_region_without_reference_groups_keeps_empty_history_on_request(spark):
     kept = R.allocate(series, shares, ["Gear"], key="region", keep_unshared=True).collect()
     assert sorted((r.region, r.Year, r.Gear, r.NomActive) for r in kept if r.region == "Q") == [
         ("Q", 1900, None, None), ("Q", 1901, None, None)]
+
+
+def test_point_series_keeps_the_units_of_the_grid(spark):
+    rows = [("obsclim", "intpp", 0.25, 0.25, 2e-7), ("obsclim", "intpp", 0.25, 0.25, float("nan")), ("obsclim", "tos", 0.25, 0.25, 1e20)]
+    grid = spark.createDataFrame(rows, "run string, variable string, Lon double, Lat double, value double").selectExpr(
+        "*", "date'2000-01-01' as time")
+    points = spark.createDataFrame([("p", 0.1, 0.1)], "point_id string, x double, y double")
+    values = [r.value for r in point_series(grid, points).collect()]
+    assert sorted(values, key=lambda v: v is None) == [2e-7, None, None]

@@ -24,7 +24,7 @@ claim_rows = st.lists(
 
 def brute_force(grid, claims):
     out = {}
-    for cell in {c for c, *_ in grid} | {c for c, _, d, _ in claims if d is not None}:
+    for cell in {c for c, *_ in grid} | {c for c, *_ in claims}:
         g = sorted((seq, lme, fao) for c, seq, lme, fao in grid if c == cell)
         valid = [(d, order, name) for c, name, d, order in claims if c == cell and d is not None]
         # Undisputed (False) sorts before disputed (True); then file order; equal keys keep the first name found.

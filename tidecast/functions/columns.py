@@ -140,16 +140,21 @@ def release_phase(year: str | Column = "Year") -> Column:
 def parse_number_text(text: str | Column) -> Column:
     """Number stored as text: outer spaces trimmed, thousands commas removed; unreadable is null."""
     cleaned = F.regexp_replace(F.trim(col(text)), ",", "")
-    value = cleaned.try_cast("double")
-    return nan_to_null(value)
+    decimal = cleaned.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    return F.when(decimal, cleaned.try_cast("double"))
 
 
 def is_war_year(year: str | Column = "Year") -> Column:
     return col(year).isin(*WAR_YEARS)
 
 
+def valid_climate_value(value: str | Column = "value") -> Column:
+    """Climate value in its own unit, with fill values and NaN as null."""
+    v = nan_to_null(value)
+    return F.when(v > CLIMATE_FILL_LIMIT, F.lit(None).cast("double")).otherwise(v)
+
+
 def climate_value(value: str | Column = "value", variable: str | Column = "variable") -> Column:
     """Climate value with fill values and NaN as null, primary production in mg C/m2/day."""
-    v = nan_to_null(value)
-    v = F.when(v > CLIMATE_FILL_LIMIT, F.lit(None).cast("double")).otherwise(v)
+    v = valid_climate_value(value)
     return F.when(col(variable) == "intpp", v * F.lit(float(INTPP_TO_MG_PER_DAY))).otherwise(v)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.functions.columns import climate_value
+from tidecast.functions.columns import climate_value, valid_climate_value
 from tidecast.operators.masks import broadcast_if_bounded
 
 CELL = ["Lon", "Lat"]
@@ -101,10 +101,11 @@ def point_cells(points: DataFrame, size: float = 0.5) -> DataFrame:
 
 
 def point_series(grid: DataFrame, points: DataFrame, max_points: int = 1_000_000) -> DataFrame:
-    """Month rows of the cell holding each point; points in cells without rows give none.
+    """Month rows of the cell holding each point, in the grid's own units; points in cells without rows give none.
 
     The point list is broadcast when it has at most ``max_points`` rows and
     shuffle-joined otherwise.
     """
     located = broadcast_if_bounded(point_cells(points), max_points)
-    return clean_months(grid).join(located, CELL).select("point_id", "run", "variable", "time", "value")
+    months = grid.withColumn("value", valid_climate_value("value"))
+    return months.join(located, CELL).select("point_id", "run", "variable", "time", "value")

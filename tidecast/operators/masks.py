@@ -25,11 +25,9 @@ MASK_BROADCAST_ROWS = 4 * GLOBAL_CELLS
 def broadcast_if_bounded(df: DataFrame, max_rows: int = MASK_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame is
-    returned unmarked and Spark plans a shuffle join instead.
+    Above the bound the frame is returned unmarked and Spark plans a shuffle join instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def resolve_claims(claims: DataFrame) -> DataFrame:
@@ -77,13 +75,13 @@ def cell_regions(grid: DataFrame, claims: DataFrame) -> DataFrame:
         F.lit(None).cast("boolean").alias("DISPUTED"), F.lit(None).cast("int").alias("claim_order"),
         F.lit(0).alias("_side"),
     ).unionByName(
-        claims.where(F.col("DISPUTED").isNotNull()).select(
+        claims.select(
             *CELL, F.lit(None).cast("bigint").alias("Seq"), F.lit(None).cast("int").alias("LME"),
             F.lit(None).cast("int").alias("fao_area"), "FAOname", "DISPUTED", "claim_order", F.lit(1).alias("_side"),
         )
     )
     grid_pick = F.min_by(F.struct("Seq", "LME", "fao_area"), F.when(is_grid, F.col("Seq")))
-    zone_pick = F.min_by(F.col("FAOname"), F.when(~is_grid, F.struct("DISPUTED", "claim_order")))
+    zone_pick = F.min_by(F.col("FAOname"), F.when(~is_grid & F.col("DISPUTED").isNotNull(), F.struct("DISPUTED", "claim_order")))
     per_cell = stacked.groupBy(*CELL).agg(grid_pick.alias("g"), zone_pick.alias("eez_country_name"))
     return per_cell.select(
         F.col("g.Seq").alias("Seq"), *CELL, F.col("g.LME").alias("LME"), F.col("g.fao_area").alias("fao_area"),

@@ -107,7 +107,8 @@ def reconstruct(
     rows = rows.withColumn("trend", trend).withColumn("Pref", pref).withColumn("Eref", eref)
     scaled = F.col("Eref") + F.col("Eref") * F.try_divide(F.col("trend") - F.col("Pref"), F.col("Pref"))
     if floor:
-        scaled = F.greatest(scaled, F.lit(0.0))
+        # A missing history stays null; only negative effort is raised to 0.
+        scaled = F.when(scaled < 0, F.lit(0.0)).otherwise(scaled)
     before = F.col("Year") < cut_year
     fill_window = F.col("Year") <= F.col("peak_year")
     if not fill_gaps:

@@ -27,7 +27,7 @@ from tidecast.plans.common import (
     table,
 )
 from tidecast.session import work_path
-from tidecast.sources.sinks import write_csv, write_parquet
+from tidecast.sources.sinks import read_csv, write_csv, write_parquet
 from tidecast.sources.tables import EFFORT_MEASURES
 
 EFFORT_BY_REGION_COLUMNS = agg.EFFORT_REGION_KEYS + EFFORT_MEASURES
@@ -107,11 +107,6 @@ COLLAPSED_SCHEMA = T.StructType(
 )
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV written by :func:`tidecast.sources.sinks.write_csv`."""
-    return spark.read.schema(schema).option("header", True).option("nullValue", "").csv(path)
-
-
 def collapse_effort_sectors_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Regional effort in two sectors, Industrial and Artisanal, written as CSV with a header.
 
@@ -121,7 +116,7 @@ def collapse_effort_sectors_job(spark: SparkSession, data_dir: str, out_dir: str
     collapsed = agg.collapse_sectors(effort_by_region_table(spark, data_dir)).select(*COLLAPSED_COLUMNS)
     out = out_dir or work_path(spark, "collapse_effort_sectors")
     write_csv(collapsed, out)
-    return read_csv_table(spark, out, COLLAPSED_SCHEMA)
+    return read_csv(spark, out, COLLAPSED_SCHEMA)
 
 
 COLLAPSE_EFFORT_SECTORS_SQL = f"""
@@ -268,15 +263,15 @@ GROUP BY e.Year, g.LME
 """
 
 
-def active_cells_approx_job(spark: SparkSession, data_dir: str, relative_sd: float = 0.01) -> DataFrame:
+def active_cells_approx_job(spark: SparkSession, data_dir: str, log2_size: int = 14) -> DataFrame:
     """Approximate fishing footprint: distinct cells with positive effort per country and year.
 
-    Uses HyperLogLog++ sketches, which merge across tasks in a fixed amount of
-    memory per group however many records a country holds.
+    Uses HyperLogLog sketches of 2^``log2_size`` registers at most, which merge across tasks in
+    bounded memory per group however many records a country holds, and are exact for small groups.
     """
-    e = effort(spark, data_dir)
-    fished = F.when(F.col("NomActive") > 0, F.struct("Lon", "Lat"))
-    return e.groupBy("SAUP", "Year").agg(F.approx_count_distinct(fished, rsd=relative_sd).alias("n_cells"))
+    fished = F.when(F.col("NomActive") > 0, F.xxhash64("Lon", "Lat"))
+    sketch = F.hll_sketch_agg(fished, F.lit(log2_size))
+    return effort(spark, data_dir).groupBy("SAUP", "Year").agg(F.hll_sketch_estimate(sketch).alias("n_cells"))
 
 
 ACTIVE_CELLS_EXACT_SQL = f"""

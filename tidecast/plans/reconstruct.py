@@ -28,7 +28,7 @@ from tidecast.plans.common import EEZ_MASK_SQL, EFFORT_ROWS_SQL, effort, grid_ce
 from tidecast.plans.effort import effort_by_region_table
 from tidecast.plans.series import keyed_effort
 from tidecast.session import work_path
-from tidecast.sources.sinks import write_csv, write_parquet
+from tidecast.sources.sinks import read_csv, write_csv, write_parquet
 
 # Fleet groups of the global allocation, and of the regional-model allocation.
 GROUPS = ["eez_country_name", "SAUP", "Gear", "FGroup", "Sector", "LME", "fao_area"]
@@ -69,12 +69,16 @@ def _keep(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(out)
 
 
-def observed_effort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regional effort aggregate of records in a grid cell, outside the unknown-EEZ group,
-    with its region key; stored once as Parquet partitioned by year."""
-    rows = effort_by_region_table(spark, data_dir).where(
+def observed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional effort aggregate of records in a grid cell, outside the unknown-EEZ group, with its region key."""
+    return effort_by_region_table(spark, data_dir).where(
         F.col("LME").isNotNull() & F.col("FGroup").isNotNull() & (F.col("FGroup") != UNKNOWN_EEZ)
     ).withColumn("region_key", region_key())
+
+
+def observed_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`observed_rows`, stored once as Parquet partitioned by year."""
+    rows = observed_rows(spark, data_dir)
     cols = rows.columns
     out = work_path(spark, "observed_effort")
     write_parquet(rows, out, partition_by=["Year"])
@@ -236,7 +240,8 @@ def scenario_sensitivity_job(spark: SparkSession, data_dir: str, last_year: int
 
 def allocation_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fleet group's share of its region's 1950-1960 effort, as a share of per-group means."""
-    return R.allocation_shares(observed_effort(spark, data_dir), GROUPS).select(
+    reference = observed_rows(spark, data_dir).where(F.col("Year").between(1950, 1960))
+    return R.allocation_shares(reference, GROUPS).select(
         "region_key", *GROUPS, "mean_effort", "share"
     )
 
@@ -383,7 +388,7 @@ def release_effort_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or work_path(spark, "release_effort")
     write_csv(release, out, sort_by=_release_sort())
     schema = release.schema
-    return spark.read.option("header", True).schema(schema).csv(out).orderBy(*_release_sort())
+    return read_csv(spark, out, schema).orderBy(*_release_sort())
 
 
 def release_effort_regional_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -36,12 +36,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process: ``local``, ``local[4]``, but not ``local-cluster``."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir`` (or a folder set on the context). Only when
-    none is configured, as in local runs, a new private folder is created and
-    registered as the checkpoint folder.
+    Reads ``spark.checkpoint.dir`` (or a folder set on the context). If none is
+    configured, a local session gets a new private folder; on a cluster that
+    would be one disk per machine, so an error asks for the setting instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not is_local(sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tidecast-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -36,7 +36,7 @@ EFFORT_TABLE_COLUMNS = ["source_file", "delivered", "Year", "Lat", "Lon", "SAUP"
 
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": "",
     "nanValue": "NaN",
     "quote": '"',
@@ -57,7 +57,9 @@ def root_uri(root: str) -> str:
 
 def relative_source(root: str) -> F.Column:
     """Path of the scanned file below ``root``: the file's identity in the delivered set."""
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:/+", "file:/")
+    # The scan reports URL-escaped paths, in which a plus sign stands for itself.
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(decoded, r"^file:/+", "file:/")
     prefix = F.lit(root_uri(root).replace("file:///", "file:/").replace("file://", "file:") + "/")
     return F.when(F.startswith(path, prefix), F.substring(path, F.length(prefix) + 1, 1_000_000)).otherwise(path)
 
@@ -96,8 +98,9 @@ def read_effort_files(spark: SparkSession, root: str, years: Sequence[int] | Non
 
 
 def stream_effort_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered CSV files below ``root`` as a stream: each file is read once, when it first appears."""
-    reader = spark.readStream.options(**CSV_OPTIONS).schema(DELIVERED_FILE_SCHEMA)
+    """Delivered CSV files below ``root`` as a stream: each file is read once, when it first appears,
+    however old its modification time is next to the files read before."""
+    reader = spark.readStream.options(**CSV_OPTIONS).option("maxFileAge", "36500d").schema(DELIVERED_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.csv(root)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic_overwrite: bool = False) -> None:
@@ -42,5 +43,18 @@ def write_csv(df: DataFrame, path: str, sort_by: Sequence = ()) -> None:
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV written by :func:`write_csv`; padded, empty and null text stay apart."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("nullValue", "\\N")
+        .option("emptyValue", "")
         .csv(path)
     )
