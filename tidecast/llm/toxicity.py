@@ -40,6 +40,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 LEVEL = 3
 LONGEST = 16  # windows of this many bytes or more count as equally long
 MOST = 30.0  # evidence beyond this changes nothing
+ORDINARY_WEIGHT = 3  # ordinary texts are more frequent, so marking one as toxic weighs more than missing a toxic one
 
 
 @dataclass(frozen=True)
@@ -189,8 +190,8 @@ def fit(toxic: list[str], ordinary: list[str], settings: Settings = Settings())
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Intercept and non-negative slope by Newton steps; both kinds weigh the same and a small penalty bounds the slope."""
-    weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)) * len(y)
+    """Intercept and non-negative slope by Newton steps; a small penalty bounds the slope."""
+    weight = np.where(y == 1, 1 / max(y.sum(), 1), ORDINARY_WEIGHT / max((1 - y).sum(), 1)) * len(y) / (1 + ORDINARY_WEIGHT)
     design, beta = np.column_stack([np.ones_like(x), x]), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
