@@ -28,6 +28,7 @@ from tidecast.llm.shingles import windows, word_hashes
 ORDER = 2
 BACKOFF = 0.4
 BLOCK_BYTES = 8_000_000
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def ngrams(texts: list[str | None], order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -52,17 +53,15 @@ def _part_edges(keys: np.ndarray, parts: int) -> np.ndarray:
 
 def _requests(order: int, parts: int):
     def run(table: pa.Table) -> pa.Table:
-        grams, counts = ngrams(table["text"].to_pylist(), order)
+        grams, _ = ngrams(table["text"].to_pylist(), order)
         keys, times = np.unique(np.concatenate(grams), return_counts=True)
         edges = _part_edges(keys, parts)
-        block = table["block"][0].as_py()
+        filled = np.flatnonzero(np.diff(edges))
         return pa.table({
-            "part": pa.array(range(parts), pa.int64()),
-            "block": pa.array([block] * parts, pa.int64()),
-            "words": pa.array([int(counts.sum())] * parts, pa.int64()),
-            "keys": pa.array([keys[s:e].tobytes() for s, e in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
-            "times": pa.array([times[s:e].astype(np.uint32).tobytes()
-                               for s, e in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
+            "part": pa.array(filled, pa.int64()),
+            "block": pa.array([table["block"][0].as_py()] * len(filled), pa.int64()),
+            "keys": pa.array([keys[edges[k] : edges[k + 1]].tobytes() for k in filled], pa.binary()),
+            "times": pa.array([times[edges[k] : edges[k + 1]].astype(np.uint32).tobytes() for k in filled], pa.binary()),
         })
 
     return run
@@ -77,17 +76,15 @@ def _totals(table: pa.Table) -> pa.Table:
     edges = np.cumsum([0, *map(len, keys)])
     return pa.table({
         "block": table["block"], "part": table["part"],
-        "words": pa.array([sum(table["words"].to_pylist())] * len(keys), pa.int64()),
         "totals": pa.array([totals[s:e].tobytes() for s, e in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
     })
 
 
-def _scores(order: int):
+def _scores(order: int, corpus: int):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         grams, counts = ngrams(texts["text"].to_pylist(), order)
         answers = answers.sort_by("part")
-        totals = np.concatenate([np.frombuffer(part, np.uint64) for part in answers["totals"].to_pylist()])
-        corpus = answers["words"][0].as_py()
+        totals = np.frombuffer(b"".join(answers["totals"].to_pylist()), np.uint64)
         document = np.repeat(np.arange(len(counts)), counts)
         keys, where = np.unique(np.concatenate(grams), return_inverse=True)
         others = []
@@ -112,15 +109,15 @@ def _scores(order: int):
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER,
                     block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: its id, ``n_words``, ``log_score`` (sum of natural logarithms) and ``mean_log_score``."""
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    blocks = math.ceil((size + 1) / block_bytes)
+    size, words = docs.agg(F.sum(F.octet_length(text_col)), F.sum(F.regexp_count(text_col, F.lit(WORD)))).first()
+    blocks = math.ceil(((size or 0) + 1) / block_bytes)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.pmod(F.xxhash64(id_col), F.lit(blocks)).alias("block"))
     answers = texts.groupBy("block").applyInArrow(
-        _requests(order, blocks), "part long, block long, words long, keys binary, times binary"
-    ).groupBy("part").applyInArrow(_totals, "block long, part long, words long, totals binary")
+        _requests(order, blocks), "part long, block long, keys binary, times binary"
+    ).groupBy("part").applyInArrow(_totals, "block long, part long, totals binary")
     kind = docs.schema[id_col].dataType.simpleString()
     scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _scores(order), f"id {kind}, n_words long, log_score double")
+        _scores(order, words or 0), f"id {kind}, n_words long, log_score double")
     return scored.withColumn("mean_log_score", F.col("log_score") / F.nullif("n_words", F.lit(0))).withColumnRenamed(
         "id", id_col)
