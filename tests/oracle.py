@@ -10,7 +10,8 @@ import pandas as pd
 
 TABLES = [
     "effort_cells", "catch_cells", "climate_grid", "grid_cells", "eez_claims", "region_mask",
-    "zone_polygons", "countries", "fgroup_codes", "catch_controls", "effort_release_prev", "fleet_series",
+    "zone_polygons", "countries", "fgroup_codes", "catch_controls", "effort_release_prev", "effort_releases",
+    "fleet_series",
 ]
 
 

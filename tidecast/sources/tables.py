@@ -130,6 +130,21 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("NomActive", T.DoubleType()),
         ]
     ),
+    "effort_releases": T.StructType(
+        [
+            T.StructField("release", T.StringType()),
+            T.StructField("Year", T.IntegerType()),
+            T.StructField("Sector", T.StringType()),
+            T.StructField("fao_area", T.IntegerType()),
+            T.StructField("LME", T.IntegerType()),
+            T.StructField("eez_country_name", T.StringType()),
+            T.StructField("SAUP", T.IntegerType()),
+            T.StructField("Gear", T.StringType()),
+            T.StructField("FGroup", T.StringType()),
+            T.StructField("NomActive", T.DoubleType()),
+            T.StructField("Phase", T.StringType()),
+        ]
+    ),
     "fleet_series": T.StructType(
         [
             T.StructField("source", T.StringType()),
