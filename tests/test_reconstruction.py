@@ -148,5 +148,8 @@ def test_regional_allocation_laws(spark, sf001):
     check = RC.check_allocation_job(spark, sf001, preset=RC.REGIONAL).toPandas()
     assert len(check) > 0 and "region" in check.columns
     with_groups = check[check.n_groups > 0]
-    assert with_groups.shares_ok.all() and with_groups.totals_ok.all()
+    # A region whose catch trend has no baseline has no history to allocate, and the check says so.
+    has_history = with_groups.reconstructed_total.notna()
+    assert has_history.any() and with_groups.shares_ok.all()
+    assert (with_groups.totals_ok == has_history).all()
     assert (check[check.n_groups == 0].years_unallocated > 0).all()

@@ -42,3 +42,15 @@ def test_penalty_vanishes_on_linear_functions():
     coef_linear = np.linalg.lstsq(x, 3 + 2 * u, rcond=None)[0]
     assert abs(coef_linear @ s @ coef_linear) < 1e-8
     assert np.all(np.linalg.eigvalsh(s) > -1e-9)
+
+
+def test_trend_never_runs_away_before_the_training_years():
+    # Made-up effort that dips and jumps to its peak: wiggly fits of such series explode when continued backwards.
+    years = np.arange(1950, 1971, dtype=float)
+    values = np.array([19941, 23716, 18310, 22259, 13725, 21637, 21903, 22302, 29291, 27476, 29064, 43153, 43477, 73007,
+                       64679, 141125, 119162, 121894, 31273, 111399, 1135820], dtype=float)
+    wanted = np.arange(1861, 1971, dtype=float)
+    predict, _, _, status = fit_log_spline(years, values, 5, wanted)
+    trend = predict(wanted)
+    assert status == "ok" and np.isfinite(trend).all()
+    assert trend.max() <= 10 * values.max() and trend.min() > 0

@@ -80,9 +80,11 @@ def effort_by_model_region(effort: DataFrame, region_mask: DataFrame, keep_unmat
     return sum_measures(joined, ["Year", "region", "SAUP", "Gear", "FGroup", "Sector"], EFFORT_MEASURES)
 
 
-def collapse_sectors(by_region: DataFrame, measures: Sequence[str] = ("NomActive", "NV", "P")) -> DataFrame:
-    """Two sectors, Industrial and Artisanal, from the three raw ones; null sectors dropped."""
-    labelled = by_region.where(F.col("Sector").isNotNull()).withColumn("Sector", effort_sector_label("Sector"))
+def collapse_sectors(rows: DataFrame, measures: Sequence[str] = ("NomActive", "NV", "P")) -> DataFrame:
+    """Effort per region and fleet group in two sectors, Industrial and Artisanal; null sectors dropped.
+
+    ``rows`` are records with their regions, or sums of them."""
+    labelled = rows.where(F.col("Sector").isNotNull()).withColumn("Sector", effort_sector_label("Sector"))
     return sum_measures(labelled, EFFORT_REGION_KEYS, list(measures))
 
 

@@ -38,6 +38,9 @@ LME_BASIS_SIZE = {
 # regions x years stay far below this bound even for thousands of regions.
 SERIES_BROADCAST_ROWS = 2_000_000
 
+# A catch trend has no baseline if its reference years lie below this share of its largest earlier value.
+LEAST_BASELINE = 0.01
+
 
 def reconstruct(
     effort_series: DataFrame,
@@ -102,6 +105,8 @@ def reconstruct(
     in_ref = F.col("Year").between(lo, hi)
     pref = F.coalesce(F.avg(F.when(in_ref, F.col("pred"))).over(w),
                       F.max(F.when(F.col("Year") == cut_year, F.col("pred"))).over(w))
+    # History scaled to a baseline of practically nothing would be noise without bound.
+    pref = F.when(pref >= LEAST_BASELINE * F.max(F.when(F.col("Year") < cut_year, F.col("pred"))).over(w), pref)
     eref = F.coalesce(F.avg(F.when(in_ref, F.col("observed"))).over(w),
                       F.max(F.when(F.col("Year") == cut_year, F.col("observed"))).over(w))
     rows = rows.withColumn("trend", trend).withColumn("Pref", pref).withColumn("Eref", eref)
@@ -217,7 +222,7 @@ def allocation_shares(observed: DataFrame, groups: Sequence[str], first: int = 1
     )
     means = annual.groupBy(key, *groups).agg(F.avg("annual").alias("mean_effort"))
     totals = means.groupBy(key).agg(F.sum("mean_effort").alias("_region_total"))
-    return means.join(broadcast_if_bounded(totals, SERIES_BROADCAST_ROWS), key).select(
+    return means.join(totals, key).select(
         key, *groups, "mean_effort",
         F.when(F.col("_region_total") != 0, F.col("mean_effort") / F.col("_region_total")).alias("share"),
     )
@@ -229,8 +234,9 @@ def allocate(series: DataFrame, shares: DataFrame, groups: Sequence[str], cut_ye
     ``cut`` in ``windows``) over its groups by share.
 
     ``series`` holds (key, Year, NomActive) for one policy. The per-region
-    yearly totals are bounded by regions x years and broadcast; the shares,
-    which grow with the number of fleet groups, are not shuffled. A region
+    yearly totals are bounded by regions x years; passed as a stored table,
+    Spark sees their size and broadcasts them, so that the shares, which grow
+    with the number of fleet groups, are not shuffled. A region
     with no shares (no groups in its reference years) gets no rows, or with
     ``keep_unshared`` one row per year with null groups and null effort.
     """
@@ -238,7 +244,7 @@ def allocate(series: DataFrame, shares: DataFrame, groups: Sequence[str], cut_ye
     totals = framed.where(F.col("Year") < F.coalesce("_cut", F.lit(cut_year))).select(
         key, "Year", F.col("NomActive").alias("_total")
     )
-    joined = shares.join(broadcast_if_bounded(totals, SERIES_BROADCAST_ROWS), key)
+    joined = shares.join(totals, key)
     allocated = joined.select(key, *groups, "Year", (F.col("_total") * F.col("share")).alias("NomActive"))
     if not keep_unshared:
         return allocated

@@ -135,8 +135,25 @@ def _pirls(x: np.ndarray, y: np.ndarray, s: np.ndarray, lam: float, beta0: np.nd
     return beta, dev, edf
 
 
-def fit_log_spline(years: np.ndarray, y: np.ndarray, k: int):
-    """Fit the smooth log-link trend; returns (predict function, k used, edf, status)."""
+# The smallest trend value, so that ratios to it stay finite.
+LEAST_TREND = float(np.finfo(float).eps)
+
+# A trend leads up to the largest value of its series; one that passes it many times over has run away.
+RUNAWAY = 10.0
+
+
+def _trend(x: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    return np.maximum(np.exp(np.clip(x @ beta, -700, 700)), LEAST_TREND)
+
+
+def fit_log_spline(years: np.ndarray, y: np.ndarray, k: int, wanted: np.ndarray | None = None):
+    """Fit the smooth log-link trend; returns (predict function, k used, edf, status).
+
+    Far outside the training years a wiggly fit can grow without bound on the
+    log scale. Only smoothing levels whose trend over the ``wanted`` years stays
+    below ``RUNAWAY`` times the largest training value are considered; if none
+    does, the trend is missing and the status is ``diverged``.
+    """
     n = len(years)
     lo, hi = float(years.min()), float(years.max())
     span = hi - lo if hi > lo else 1.0
@@ -156,7 +173,7 @@ def fit_log_spline(years: np.ndarray, y: np.ndarray, k: int):
         def predict(v, beta=beta, cols=cols):
             uv = scale(v)
             xv = np.ones((len(uv), 1)) if cols == 1 else np.column_stack([np.ones(len(uv)), uv])
-            return np.exp(np.clip(xv @ beta, -700, 700))
+            return _trend(xv, beta)
 
         return predict, k_used, edf, "too few years for a smooth"
     basis = ThinPlate1D(u, k_used)
@@ -165,6 +182,8 @@ def fit_log_spline(years: np.ndarray, y: np.ndarray, k: int):
     xtx_scale = np.trace(x.T @ x) / max(np.trace(s), 1e-300)
     best = None
     beta = None
+    diverged = False
+    ahead = basis.design(scale(years if wanted is None else wanted))
     # From the most to the least penalized: each fit starts from the smoother one before it.
     for rel in LAMBDA_GRID[::-1]:
         lam = rel * xtx_scale
@@ -172,16 +191,19 @@ def fit_log_spline(years: np.ndarray, y: np.ndarray, k: int):
         if beta_l is None or not np.isfinite(dev):
             continue
         beta = beta_l
+        if _trend(ahead, beta).max() > RUNAWAY * y.max():
+            diverged = True
+            continue
         denom = n - edf
         gcv = n * dev / denom**2 if denom > 1e-8 else np.inf
         if best is None or gcv < best[0]:
             best = (gcv, beta.copy(), edf)
     if best is None:
-        return (lambda v: np.full(len(v), np.nan)), k_used, 0.0, "fit failed"
+        return (lambda v: np.full(len(v), np.nan)), k_used, 0.0, "diverged" if diverged else "fit failed"
     _, beta_best, edf_best = best
 
     def predict(v, beta=beta_best):
-        return np.exp(np.clip(basis.design(scale(v)) @ beta, -700, 700))
+        return _trend(basis.design(scale(v)), beta)
 
     return predict, k_used, edf_best, "ok"
 
@@ -198,7 +220,7 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     if len(years) == 0:
         pred, k_used, edf, status = np.full(len(out_years), np.nan), 0, 0.0, "no training years"
     else:
-        predict, k_used, edf, status = fit_log_spline(years, y, int(pdf["k"].iloc[0]))
+        predict, k_used, edf, status = fit_log_spline(years, y, int(pdf["k"].iloc[0]), out_years)
         pred = predict(out_years.astype(float))
     return pd.DataFrame({
         "policy": policy, "region_key": region, "Year": out_years.astype("int32"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidecast.functions.columns import effort_sector_label, nan_to_null, sum_or_zero
-from tidecast.operators.masks import attach_regions, broadcast_if_bounded
+from tidecast.operators.masks import attach_regions
 from tidecast.plans.common import EFFORT_ROWS_SQL, EFFORT_WITH_REGIONS_SQL, effort, grid_cells, table
 from tidecast.plans.effort import effort_by_region_table
 from tidecast.session import work_path
@@ -210,7 +210,7 @@ def compare_effort_versions_job(spark: SparkSession, data_dir: str) -> DataFrame
     )
     prev = table(spark, data_dir, "effort_release_prev").where(F.col("idx") != 0)
     old = prev.groupBy(*keys).agg(sum_or_zero("NomActive").alias("old_total"))
-    old = broadcast_if_bounded(old.select(*[F.col(k).alias(f"o_{k}") for k in keys], "old_total"))
+    old = old.select(*[F.col(k).alias(f"o_{k}") for k in keys], "old_total")
     joined = new.join(old, [F.col(k).eqNullSafe(F.col(f"o_{k}")) for k in keys], "full")
     diff = F.col("new_total") - F.col("old_total")
     return joined.select(

@@ -8,8 +8,6 @@ from storage.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,10 +108,12 @@ COLLAPSED_SCHEMA = T.StructType(
 def collapse_effort_sectors_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Regional effort in two sectors, Industrial and Artisanal, written as CSV with a header.
 
-    Collapsing runs on the regional aggregate, not on the raw records, so
-    the second aggregation works on already reduced rows.
+    The records are relabelled before they are summed, so one aggregation does.
     """
-    collapsed = agg.collapse_sectors(effort_by_region_table(spark, data_dir)).select(*COLLAPSED_COLUMNS)
+    records = effort(spark, data_dir).select(
+        "Year", "Lon", "Lat", "SAUP", "Gear", "FGroup", "Sector", "NomActive", "NV", "P")
+    cells = regions(spark, data_dir).select("Lon", "Lat", "LME", "fao_area", "eez_country_name")
+    collapsed = agg.collapse_sectors(attach_regions(records, cells)).select(*COLLAPSED_COLUMNS)
     out = out_dir or work_path(spark, "collapse_effort_sectors")
     write_csv(collapsed, out)
     return read_csv(spark, out, COLLAPSED_SCHEMA)
@@ -148,11 +148,6 @@ def gridded_effort_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.select("Sector", "Lat", "Lon", "Year", "NomActive")
 
 
-def gridded_effort_sector_paths(out_dir: str) -> dict[str, str]:
-    """Folder of each sector's gridded output under ``out_dir``."""
-    return {s: os.path.join(out_dir, f"Sector={s}") for s in ("Industrial", "Artisanal")}
-
-
 GRIDDED_EFFORT_SQL = f"""
 SELECT CASE WHEN Sector = 'I' THEN 'Industrial' ELSE 'Artisanal' END AS Sector, Lat, Lon, Year,
        COALESCE(SUM(NomActive), 0.0) AS NomActive
@@ -296,18 +291,19 @@ FROM ({EFFORT_KEYED_SQL}) k GROUP BY region_key, Year
 def effort_grid_matrix_job(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """One year's gridded nominal effort as a matrix: a row per latitude, a column per longitude.
 
-    The year defaults to the latest year present. Columns are named by
-    longitude (``lon_-12.75``) in ascending order; cells without effort hold
-    null. The longitude set is bounded by the grid (720 values).
+    The year defaults to the latest year present. The columns are the 720
+    longitudes of the half-degree grid in ascending order (``lon_-12.75``),
+    whatever the data hold, and ``off_grid`` for effort at other longitudes;
+    places without effort hold null.
     """
     e = effort(spark, data_dir)
     if year is None:
         year = e.agg(F.max("Year")).first()[0]
-    cells = e.where(F.col("Year") == year).groupBy("Lat", "Lon").agg(sum_or_zero("NomActive").alias("NomActive"))
-    lons = [r[0] for r in cells.select("Lon").distinct().orderBy("Lon").collect()]
-    wide = cells.groupBy("Lat").pivot("Lon", lons).agg(F.first("NomActive"))
+    column = ((F.col("Lon") + 179.75) * 2).cast("int")
+    on_grid = F.col("Lon").between(-179.75, 179.75) & (column / 2 - 179.75 == F.col("Lon"))
+    placed = e.where(F.col("Year") == year).select("Lat", F.when(on_grid, column).otherwise(-1).alias("column"), "NomActive")
+    wide = placed.groupBy("Lat").pivot("column", [*range(720), -1]).agg(sum_or_zero("NomActive"))
     return wide.select(
-        F.lit(year).cast("int").alias("Year"),
-        "Lat",
-        *[F.col(f"`{c}`").alias(f"lon_{c}") for c in wide.columns if c != "Lat"],
+        F.lit(year).cast("int").alias("Year"), "Lat",
+        *[F.col(f"`{k}`").alias(f"lon_{k / 2 - 179.75}") for k in range(720)], F.col("`-1`").alias("off_grid"),
     ).orderBy("Lat")

@@ -280,15 +280,18 @@ def region_windows(spark: SparkSession, rows: Sequence[tuple[str, int, int, int]
 
 def allocated_rows(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL,
                    shares_window: tuple[int, int] = (1950, 1960), cut_year: int = 1950,
-                   windows: DataFrame | None = None) -> DataFrame:
+                   windows: DataFrame | None = None, donors: DataFrame | None = None) -> DataFrame:
     """Reconstructed totals before ``cut_year`` split over fleet groups, plus the observed rows
     from ``cut_year`` on. ``windows`` (key, first, last, cut) gives regions their own
-    reference years and cut-over year."""
+    reference years and cut-over year; ``donors`` (target, donor) gives targets the early
+    shape of their donor's series."""
     r = reconstruction(spark, data_dir, preset)
     key = preset.key
     groups = GROUPS if key == "region_key" else REGIONAL_GROUPS
     shares = R.allocation_shares(r.observed, groups, *shares_window, key=key, windows=windows)
-    policy_series = r.series.where(F.col("policy") == preset.policies[0])
+    policy_series = _keep(r.series.where(F.col("policy") == preset.policies[0]))
+    if donors is not None:
+        policy_series = _keep(R.with_borrowed(policy_series, R.borrow_trend(policy_series, donors, key=key), key))
     hist = R.allocate(policy_series, shares, groups, cut_year, key=key, windows=windows,
                       keep_unshared=preset.keep_unshared).withColumn("source", F.lit("allocated"))
     measures = [c for c in ("EffActive", "GT") if c in r.observed.columns]
@@ -301,11 +304,13 @@ def allocated_rows(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL,
     return hist.select(key, *groups, "Year", "NomActive", *measures, "source").unionByName(obs)
 
 
-def allocate_effort_job(spark: SparkSession, data_dir: str, windows: DataFrame | None = None) -> DataFrame:
+def allocate_effort_job(spark: SparkSession, data_dir: str, windows: DataFrame | None = None,
+                        donors: DataFrame | None = None) -> DataFrame:
     """Each region's reconstructed 1841-1949 totals split over fleet groups by their
     1950-1960 shares, followed by the observed records. ``windows`` may move a region's
-    reference years and cut-over (see ``FAO88_HIGH_SEAS_WINDOWS``)."""
-    return allocated_rows(spark, data_dir, windows=windows)
+    reference years and cut-over (see ``FAO88_HIGH_SEAS_WINDOWS``), ``donors`` lend regions
+    their early shape (see ``DONOR_PAIRS``)."""
+    return allocated_rows(spark, data_dir, windows=windows, donors=donors)
 
 
 def check_allocation_job(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9,
@@ -316,14 +321,12 @@ def check_allocation_job(spark: SparkSession, data_dir: str, rel_tol: float = 1e
     r = reconstruction(spark, data_dir, preset)
     key = preset.key
     groups = GROUPS if key == "region_key" else REGIONAL_GROUPS
-    shares = R.allocation_shares(r.observed, groups, key=key)
+    shares = _keep(R.allocation_shares(r.observed, groups, key=key))
     share_sums = shares.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_groups"), F.sum("share").alias("share_sum")
     )
-    series = r.series.where((F.col("policy") == PUBLISHED_POLICY) & (F.col("Year") < 1950)).select(
-        key, "Year", F.col("NomActive").alias("total")
-    )
-    policy_series = r.series.where(F.col("policy") == PUBLISHED_POLICY)
+    policy_series = _keep(r.series.where(F.col("policy") == PUBLISHED_POLICY))
+    series = policy_series.where(F.col("Year") < 1950).select(key, "Year", F.col("NomActive").alias("total"))
     allocated = R.allocate(policy_series, shares, groups, key=key, keep_unshared=preset.keep_unshared).groupBy(
         key, "Year"
     ).agg(F.sum("NomActive").alias("allocated"))

@@ -35,6 +35,8 @@ from tidecast.operators.masks import broadcast_if_bounded
 from tidecast.sources.effort_files import EFFORT_TABLE_COLUMNS, stream_effort_files
 from tidecast.sources.tables import EFFORT_MEASURES
 
+# Tasks that share the rows of one year in a batch of converted files.
+YEAR_FILES = 4
 
 # The regional aggregate before any file has arrived: no rows, the aggregate's columns.
 AGGREGATE_SCHEMA = (
@@ -45,10 +47,14 @@ AGGREGATE_SCHEMA = (
 
 def compact_incremental(spark: SparkSession, root: str, out_dir: str, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Convert every new delivered file below ``root`` into the Parquet table at ``out_dir``."""
+    """Convert every new delivered file below ``root`` into the Parquet table at ``out_dir``.
+
+    Each batch is dealt out by year, so that it adds at most ``YEAR_FILES`` files to a year's folder.
+    """
     rows = stream_effort_files(spark, root, max_files_per_trigger)
+    part = F.pmod(F.xxhash64("source_file"), F.lit(YEAR_FILES))
     query = (
-        rows.writeStream.format("parquet")
+        rows.repartition(F.col("Year"), part).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .partitionBy("Year")
         .trigger(availableNow=True)
