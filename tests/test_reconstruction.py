@@ -153,3 +153,11 @@ def test_regional_allocation_laws(spark, sf001):
     assert has_history.any() and with_groups.shares_ok.all()
     assert (with_groups.totals_ok == has_history).all()
     assert (check[check.n_groups == 0].years_unallocated > 0).all()
+
+
+def test_allocated_history_follows_the_donor(spark, sf001):
+    pairs = spark.createDataFrame([("LME_4", "LME_5")], "target string, donor string")
+    rows = RC.allocate_effort_job(spark, sf001, donors=pairs).where("Year < 1950 AND region_key IN ('LME_4', 'LME_5')")
+    totals = rows.groupBy("Year").pivot("region_key", ["LME_4", "LME_5"]).sum("NomActive").toPandas()
+    ratio = totals["LME_4"] / totals["LME_5"]
+    assert len(totals) == 109 and ratio.max() - ratio.min() < 1e-9 * ratio.max()

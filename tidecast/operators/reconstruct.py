@@ -189,10 +189,11 @@ def borrow_trend(series: DataFrame, pairs: DataFrame, reference: tuple[int, int]
 
 
 def with_borrowed(series: DataFrame, borrowed: DataFrame, key: str = "region_key") -> DataFrame:
-    """The full series with the targets' rows replaced by their borrowed rows."""
+    """The full series with the targets' rows replaced by their borrowed rows, in the columns both have."""
     targets = borrowed.select("policy", key).distinct()
     kept = series.join(targets, ["policy", key], "left_anti")
-    return kept.unionByName(borrowed.select(*series.columns))
+    shared = [c for c in series.columns if c in borrowed.columns]
+    return kept.select(*shared).unionByName(borrowed.select(*shared))
 
 
 def with_allocation_window(df: DataFrame, windows: DataFrame | None, key: str) -> DataFrame:
