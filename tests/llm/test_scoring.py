@@ -44,6 +44,25 @@ def test_toxicity_of_held_out_texts(spark):
     assert folds == {r.doc_id for r in docs.collect() if toxicity.fold_of(r.doc_id) == 0}
 
 
+def test_toxicity_of_very_long_texts(spark):
+    # Words made up at random: a long text holds many that look a little like one of the invented insults.
+    rng = random.Random(5)
+    letters = "aeiounrstlmdgbfwzk"
+
+    def words(count):
+        return ["".join(rng.choices(letters, k=rng.randrange(3, 11))) for _ in range(count)]
+
+    rows = []
+    for k in range(900):
+        text = words(rng.randrange(20, 200) if k % 5 else 2000)
+        rows.append((k, " ".join(text + rng.choices(INSULTS, k=5) * (k % 3 == 0)), int(k % 3 == 0)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame([(k, y) for k, _, y in rows], "doc_id long, toxic int"))
+    assert all(model.score(" ".join(words(count))) < 0.5 for count in (5_000, 20_000, 60_000))
+    late = [(model.score(t) >= 0.5) == (y == 1) for k, t, y in rows if toxicity.fold_of(k) == 0 and len(t) > 8_000]
+    assert len(late) > 20 and np.mean(late) >= 0.9
+
+
 def test_toxicity_needs_both_kinds_of_labels():
     with pytest.raises(ValueError, match="both toxic and ordinary"):
         toxicity.fit([], ["fine"])

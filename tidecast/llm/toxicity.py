@@ -4,10 +4,15 @@ Two zstandard dictionaries are made from a bounded sample of labelled texts,
 one from ordinary text, one from the toxic words of toxic texts. A window is
 one word between two copies of a fixed ordinary phrase, which costs the same
 under both. What a pair of compressed lengths tells depends on the window's own
-length, so it is calibrated on the sample: a window's evidence is the log ratio
-of toxic to ordinary texts that hold a window with the same three lengths, and
-counts from a threshold on. A text's score is a logistic function of its
-windows' summed evidence, fitted on the sample.
+length, so it is calibrated on the sample: how much more frequent windows with
+the same three lengths are among toxic words than among the words of ordinary
+texts.
+
+A toxic text holds a few toxic words whatever its length, and a long clean text
+holds some that look toxic by chance. So a text's evidence is the log ratio of
+two chances of seeing its distinct words: with the usual number of toxic words
+among them, and with none. Each word without a toxic look lowers it a little.
+The score is a logistic function of the evidence, fitted on the sample.
 
 Labels mark whole texts, so the toxic words are found first: word beginnings
 that are much more frequent in toxic than in ordinary texts, chosen greedily
@@ -39,31 +44,35 @@ from tidecast.llm.common import text_or_empty
 LETTERS = re.compile(r"[^\W\d_]+")
 LEVEL = 3
 LONGEST = 16  # windows of this many bytes or more count as equally long
-MOST = 30.0  # evidence beyond this changes nothing
+MOST = 30.0  # evidence beyond this, either way, changes nothing
 ORDINARY_WEIGHT = 3  # ordinary texts are more frequent, so marking one as toxic weighs more than missing a toxic one
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Bounds of the fit. Texts of the sample are read up to ``sample_chars`` characters."""
+    """Bounds of the fit. The texts of the sample are bounded in number and read whole."""
 
     toxic_texts: int = 1000
     ordinary_texts: int = 2000
-    sample_chars: int = 8_000
     dictionary_bytes: int = 32_768
     toxic_bytes: int = 4_096
     cover: int = 4  # toxic words wanted in each toxic text
-    least_evidence: float = 1.5  # windows with less count as ordinary
+    least_evidence: float = 1.5  # log ratio of rates in toxic and ordinary texts; windows with less count as ordinary
 
 
 @dataclass
 class ToxicityModel:
-    """Both dictionaries, the phrase around each window, the evidence by lengths, and the logistic weights."""
+    """Both dictionaries, the phrase around each window, the calibration by lengths, and the logistic weights.
+
+    ``ratios`` holds how many times more frequent windows of these lengths are
+    among toxic words; ``toxic_words`` is the usual number of those in a toxic text.
+    """
 
     ordinary: bytes
     toxic: bytes
     phrase: bytes
-    evidence: dict[tuple[int, int, int], float] = field(default_factory=dict)
+    ratios: dict[tuple[int, int, int], float] = field(default_factory=dict)
+    toxic_words: float = 1.0
     weights: tuple[float, float] = (0.0, 0.0)
 
     def __post_init__(self) -> None:
@@ -81,23 +90,31 @@ class ToxicityModel:
         plain, toxic = (len(compressor.compress(framed)) for compressor in self._compressors)
         return min(len(window), LONGEST), plain, toxic
 
-    def _evidence_of(self, word: bytes) -> float:
+    def _ratio_of(self, word: bytes) -> float:
         if len(self._known) >= 400_000:
             self._known.clear()
-        total = self._known[word] = sum(
-            self.evidence.get(self.lengths(window), 0.0) for window in windows_of(word))
-        return total
-
-    def total(self, text: str | None) -> float:
-        """Summed evidence of a text's distinct words."""
-        known, total = self._known, 0.0
-        for word in set((text or "").lower().encode().split()):
-            found = known.get(word)
-            total += self._evidence_of(word) if found is None else found
-        return min(total, MOST)
+        ratio = self._known[word] = max(
+            (self.ratios.get(self.lengths(window), 0.0) for window in windows_of(word)), default=0.0)
+        return ratio
+
+    def evidence(self, text: str | None) -> float:
+        """Log ratio of the chances of a text's distinct words with and without toxic words among them."""
+        known, ratios = self._known, []
+        words = set((text or "").lower().encode().split())
+        if not words:
+            return -MOST
+        for word in words:
+            ratio = known.get(word)
+            if ratio is None:
+                ratio = self._ratio_of(word)
+            if ratio:
+                ratios.append(ratio)
+        share = self.toxic_words / (self.toxic_words + len(words))
+        total = (len(words) - len(ratios)) * math.log1p(-share) + sum(math.log1p(share * (r - 1)) for r in ratios)
+        return max(-MOST, min(total, MOST))
 
     def score(self, text: str | None) -> float:
-        return 1 / (1 + math.exp(-(self.weights[0] + self.weights[1] * self.total(text))))
+        return 1 / (1 + math.exp(-(self.weights[0] + self.weights[1] * self.evidence(text))))
 
 
 def windows_of(word: bytes) -> list[bytes]:
@@ -160,7 +177,7 @@ def fit(toxic: list[str], ordinary: list[str], settings: Settings = Settings())
     half = max(1, len(ordinary) // 2)
     samples = [part for text in ordinary[:half] for part in re.findall(rb".{1,256}", text.lower().encode(), re.S)]
     try:
-        trained = zstandard.train_dictionary(settings.dictionary_bytes, samples[:100_000], k=32, d=6).as_bytes()
+        trained = zstandard.train_dictionary(settings.dictionary_bytes, samples[:: len(samples) // 100_000 + 1], k=32, d=6).as_bytes()
     except zstandard.ZstdError:  # too little text to choose from
         trained = b"\n".join(samples)
     base = b"\n" + trained[-settings.dictionary_bytes :]
@@ -173,18 +190,25 @@ def fit(toxic: list[str], ordinary: list[str], settings: Settings = Settings())
 
     cells: dict[bytes, set[tuple[int, int, int]]] = {}
     held: list[Counter[tuple[int, int, int]]] = [Counter(), Counter()]
-    for seen, texts in zip(held, (toxic, ordinary), strict=True):
+    sizes = [0, 0]
+    for kind, texts in enumerate((toxic, ordinary)):
         for text in texts:
             words = set(text.lower().encode().split())
+            sizes[kind] += len(words)
             for word in words:
                 if word not in cells:
                     cells[word] = {model.lengths(window) for window in windows_of(word)}
-            seen.update(set().union(*(cells[word] for word in words)))
+                held[kind].update(cells[word])
+    extra: dict[tuple[int, int, int], float] = {}
     for cell, count in held[0].items():
-        ratio = (count + 0.5) / (len(toxic) + 1) / ((held[1][cell] + 0.5) / (len(ordinary) + 1))
-        if count > 1 and cell[1] > cell[2] and math.log(ratio) >= settings.least_evidence:
-            model.evidence[cell] = math.log(ratio)
-    totals = np.array([model.total(text) for text in toxic + ordinary])
+        usual = (held[1][cell] + 0.5) / (sizes[1] + 1) * (sizes[0] + 1)
+        if count > 1 and cell[1] > cell[2] and math.log((count + 0.5) / usual) >= settings.least_evidence:
+            extra[cell] = count + 0.5 - usual
+    found = sum(extra.values())
+    if found:
+        model.toxic_words = found / len(toxic)
+        model.ratios = {cell: more / found / ((held[1][cell] + 0.5) / (sizes[1] + 1)) for cell, more in extra.items()}
+    totals = np.array([model.evidence(text) for text in toxic + ordinary])
     model.weights = _logistic(totals, np.repeat([1.0, 0.0], [len(toxic), len(ordinary)]))
     return model
 
@@ -220,7 +244,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     order = F.xxhash64(F.col(id_col), F.lit("toxicity"))
     drawn = rows.where("toxic = 1").orderBy(order).limit(settings.toxic_texts).unionByName(
         rows.where("toxic = 0").orderBy(order).limit(settings.ordinary_texts))
-    texts = docs.select(id_col, F.substring(text_or_empty(text_col), 1, settings.sample_chars).alias("sample"))
+    texts = docs.select(id_col, text_or_empty(text_col).alias("sample"))
     sample = texts.join(F.broadcast(drawn), id_col).orderBy(id_col).select("toxic", "sample").collect()
     return fit([r.sample for r in sample if r.toxic == 1], [r.sample for r in sample if r.toxic == 0], settings)
 
