@@ -156,3 +156,18 @@ def test_weakly_supervised_spans(spark):
     clean = {r.doc_id: r.text for r in docs.select("doc_id", personal_data.redactor(docs, model)("text").alias("text")).collect()}
     assert clean[120] == "write to [EMAIL] now" and clean[0] == "some words [SECRET] and more" and clean[121] is None
     assert personal_data.train(docs.limit(0)).spans("mail a@b.cc") == [("email", 5, 11)]
+
+
+def test_candidates_beside_base_spans(spark):
+    # Invented ids, keys and addresses.
+    cases = {
+        "jo1@x.com 123-45-6789": ["jo1@x.com", "123-45-6789"], "123-45-6789 jo1@x.com": ["123-45-6789", "jo1@x.com"],
+        "10.0.0.1 123-45-6789 10.0.0.2": ["10.0.0.1", "123-45-6789", "10.0.0.2"],
+        "key=ab12cd34ef567890 10.0.0.1": ["key=ab12cd34ef567890", "10.0.0.1"],
+        "10.0.0.1,key=ab12cd34ef567890": ["10.0.0.1", "key=ab12cd34ef567890"],
+    }
+    rows = [f"ssn {k}-45-6789 noted" for k in range(100, 140)] + [f"my key=ab12cd34ef{k}7890" for k in range(100, 140)]
+    rows += [f"version {k % 9}.{k % 7} of page {k}" for k in range(80)]
+    model = personal_data.train(spark.createDataFrame([(t,) for t in rows], "text string"))
+    for text, expected in cases.items():
+        assert [text[start:end] for _, start, end in model.spans(text)] == expected

@@ -2,11 +2,12 @@
 
 Four patterns give the base spans: e-mail addresses, IPv4 addresses, payment
 card numbers with a valid check digit, and international phone numbers. Every
-other token with a digit is a candidate. Four labelers (format, gazetteer,
-context and shape) vote on each candidate or abstain. Expectation-maximisation
-over the counts of all vote combinations estimates how reliable each labeler is
-and how likely each combination marks personal data. A logistic classifier on
-the candidate's features, trained on those probabilities, makes the decision.
+token with a digit between those spans is a candidate. Four labelers (format,
+gazetteer, context and shape) vote on each candidate or abstain.
+Expectation-maximisation over the counts of all vote combinations estimates how
+reliable each labeler is and how likely each combination marks personal data. A
+logistic classifier on the candidate's features, trained on those
+probabilities, makes the decision.
 
 Vote and feature combinations are few, so their counts over the whole corpus
 are small whatever its size; no candidate text leaves the executors. Offsets
@@ -89,20 +90,18 @@ def _order(span: Span) -> tuple[int, int, int]:
 
 
 def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, str]]:
-    """Tokens with digits outside the taken spans, each with the text in front of it."""
+    """Tokens with digits in the stretches between the taken spans, each with the text in front of it."""
     if not DIGIT.search(text):
         return
-    edges = iter(sorted((start, end) for _, start, end in taken))
-    edge = next(edges, None)
-    for match in CANDIDATE.finditer(text):
-        token = match[0]
-        start = match.start() + len(token) - len(token.lstrip(MARKS))
-        end = match.end() - (len(token) - len(token.rstrip(MARKS)))
-        while edge and edge[1] <= start:
-            edge = next(edges, None)
-        if edge and edge[0] < end:
-            continue
-        yield ("number" if not re.search("[^\\W\\d_]", text[start:end]) else "secret", start, end), text[max(0, start - 24) : start]
+    at = 0
+    for left, right in [*sorted((start, end) for _, start, end in taken), (len(text), len(text))]:
+        for match in CANDIDATE.finditer(text[at:left]):
+            token = match[0]
+            start = at + match.start() + len(token) - len(token.lstrip(MARKS))
+            end = at + match.end() - (len(token) - len(token.rstrip(MARKS)))
+            kind = "number" if not re.search("[^\\W\\d_]", text[start:end]) else "secret"
+            yield (kind, start, end), text[max(0, start - 24) : start]
+        at = max(at, right)
 
 
 def votes(token: str, before: str) -> tuple[int, int, int, int]:
