@@ -124,6 +124,25 @@ def test_quality_counts_match_brute_force(spark):
     assert last.kept and last.cleaned_text == clean[1]
 
 
+def test_long_lines_may_hold_quotations_and_notice_phrases(spark):
+    rng = random.Random(8)
+    one, two, three, four = (plain_text(rng, 100) for _ in range(4))
+    # Articles made up for the test, each stored as one line.
+    articles = [
+        f"{one} « {two[:50]} » {two} « {three[:50]} » {three} « {four[:50]} » {four}.",
+        f"{one} »{two[:50]}« {two} »{three[:50]}« {three} »{four[:50]}« {four}.",
+        f"{one} the new privacy policy {two}.", f"{one} · {two} · {three} · {four}.",
+    ]
+    quoted = "»Ra«, tivo ne. »Zu«, kalo mi. »Pe«, sado fe."
+    dropped = ["Home » News » Sports » Football", "One | Two | Three | Four", "See our Terms of Use.",
+               f"{one[:500]} terms of use, privacy policy, cookie policy, all rights reserved."]
+    texts = [*articles, f"{one}\n{quoted}", *[f"{one}\n{line}" for line in dropped]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in quality.quality_signals(docs).collect()}
+    for key, text in enumerate(texts):
+        assert rows[key].cleaned_text == (text if key <= len(articles) else one), text
+
+
 def test_base_spans_match_plain_patterns():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

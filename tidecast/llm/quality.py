@@ -1,8 +1,10 @@
 """Line-first cleaning: judge every line, drop the failing ones, then reject texts that lost too much.
 
-A line fails if it reads like navigation (several separators), boilerplate
-(licence, rights and cookie notices), shouting or symbol noise (punctuation
-rules), or repeats an earlier line of its text. A text is rejected when the
+A line fails if it reads like navigation (separators between short entries),
+boilerplate (licence, rights and cookie notices), shouting or symbol noise
+(punctuation rules), or repeats an earlier line of its text. Every rule measures
+its marks or phrases against the line's length, so a long line of prose may hold
+some of them. A text is rejected when the
 failed lines held more than ``max_lost`` of its word characters, or when it
 fails the basic rules: fewer than 50 words, or more than half of its words in
 three-word windows that occur again in the text.
@@ -14,6 +16,8 @@ and empty texts have no words and fail the basic rules.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +37,11 @@ BOILERPLATE = [
     "privacy policy", "cookie policy", "accept cookies", "uses cookies", "sign up for our newsletter",
     "subscribe to our", "click here to",
 ]
-# Marks between the entries of a menu line.
+NOTICE_CHARS = 300  # word characters of a notice for each phrase in it, at most
+# Marks between the entries of a menu line; some also close or open quotations, beside their counterparts.
 SEPARATOR = r"[|»›•·]"
+COUNTERPARTS = "«‹"
+ENTRY_CHARS = 40  # word characters of a menu line for each mark, at most
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -77,15 +84,19 @@ def repeated_words(words: Column) -> Column:
 
 def line_fails(line: Column) -> Column:
     """The punctuation, navigation and boilerplate rules for one line."""
-    lower = F.lower(line)
-    chars = word_chars(line)
-    menu = F.size(F.split(line, SEPARATOR)) > 3
-    symbols = count_of(line, SYMBOLS) * 10 > chars
-    shouting = count_of(line, "!?") * 10 > chars + 20
-    notice = F.lit(False)
-    for phrase in BOILERPLATE:
-        notice = notice | F.contains(lower, F.lit(phrase))
-    return menu | symbols | shouting | notice
+
+    def fails(lower: Column, chars: Column) -> Column:
+        marks = F.size(F.split(line, SEPARATOR)) - 1
+        # Most lines have few marks and no phrase, so the costlier conditions come second.
+        menu = (marks > 2) & (marks - count_of(line, COUNTERPARTS) > 2) & (marks * ENTRY_CHARS >= chars)
+        symbols = count_of(line, SYMBOLS) * 10 > chars
+        shouting = count_of(line, "!?") * 10 > chars + 20
+        phrases = [F.contains(lower, F.lit(phrase)) for phrase in BOILERPLATE]
+        notice = reduce(or_, phrases) & (sum(found.cast("int") for found in phrases) * NOTICE_CHARS >= chars)
+        return menu | symbols | shouting | notice
+
+    measured = F.struct(F.lower(line).alias("lower"), word_chars(line).alias("chars"))
+    return bind(measured, lambda m: fails(m["lower"], m["chars"]))
 
 
 def quality_signals(docs: DataFrame, text_col: str = "text", max_lost: float = MAX_LOST) -> DataFrame:
