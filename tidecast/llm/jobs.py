@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm import (
-    byte_bpe, exact_dedup, language_model, near_dedup, packing, personal_data, quality, toxicity, web_archive,
+    byte_bpe, exact_dedup, language_model, near_dedup, packing, personal_data, quality, quality_classifier,
+    target_resampling, toxicity, web_archive,
 )
 from tidecast.llm.common import read, text_or_empty, tokenizer_file
 
@@ -84,3 +85,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives and read each back through the capture index."""
     now = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     return web_archive.archive_pages(read(spark, data_dir, "pages"), now)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts and draw a tenth of the longer ones by weight."""
+    return target_resampling.importance_ranks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a model fitted on labelled documents outside the held-out fifth.
+
+    Only clearly poor documents, with a score below 0.3, are predicted as such.
+    """
+    docs = read(spark, data_dir, "documents")
+    learnt = read(spark, data_dir, "labels").where(~toxicity.held_out(F.col("doc_id")))
+    model = quality_classifier.train(docs, learnt)
+    scored = docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
+                         quality_classifier.scorer(docs, model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
