@@ -11,7 +11,7 @@ import pandas as pd
 TABLES = [
     "effort_cells", "catch_cells", "climate_grid", "grid_cells", "eez_claims", "region_mask",
     "zone_polygons", "countries", "fgroup_codes", "catch_controls", "effort_release_prev", "effort_releases",
-    "fleet_series",
+    "fleet_series", "zone_features", "area_codes", "mask_corrections",
 ]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import (
-    UNKNOWN_EEZ, catch_sector_label, effort_sector_label, sum_or_zero, year_from_path,
+    UNKNOWN_EEZ, catch_sector_label, effort_sector_label, nan_to_null, sum_or_zero, year_from_path,
 )
 from tidecast.operators.aggregate import catch_with_total, fgroup_lookup
 from tidecast.operators.climate import annual_cell_means, zonal_means
@@ -60,6 +60,32 @@ def catch_per_effort(effort: DataFrame, catch: DataFrame, cells: DataFrame, fgro
     return sums.withColumn("cpue", F.when(F.col("effort") > 0, F.col("catch_tot") / F.col("effort")))
 
 
+def catch_by_gear(effort: DataFrame, catch: DataFrame, cells: DataFrame, fgroups: DataFrame) -> DataFrame:
+    """Catch by year, LME, group and sector, split over gears by their share of the effort on the same key.
+
+    ``effort`` is prepared effort; ``cells`` holds ``Lon``, ``Lat`` and ``LME``.
+    Catch without any effort keeps one row without a gear. Sums per gear are
+    combined first, so a key gathers no more rows than there are gears.
+    """
+    labels = broadcast_if_bounded(fgroup_lookup(fgroups))
+    caught = catch_with_total(catch).withColumnRenamed("FGroup", "FunctionalGrp").join(labels, "FunctionalGrp", "left").select(
+        "Lon", "Lat", "Year", F.col("FGroupLabel").alias("FGroup"), catch_sector_label().alias("Sector"), "catch_tot",
+        F.lit(1).alias("caught"))
+    stacked = effort.select("Lon", "Lat", "Year", "FGroup", F.lower(effort_sector_label()).alias("Sector"), "Gear",
+                            F.col("NomActive").alias("effort")).unionByName(caught, allowMissingColumns=True)
+    keys = ["Year", "LME", "FGroup", "Sector"]
+    by_gear = attach_regions(stacked, cells).groupBy(*keys, "Gear").agg(
+        F.count("caught").alias("caught"), F.sum("catch_tot").alias("catch_tot"), F.sum("effort").alias("effort"))
+    gears = F.collect_list(F.when(F.col("effort") > 0, F.struct("Gear", "effort"))).alias("gears")
+    by_key = by_gear.groupBy(*keys).agg(
+        F.sum("caught").alias("caught"), F.coalesce(F.sum("catch_tot"), F.lit(0.0)).alias("total"), gears).where("caught > 0")
+    all_gears = F.aggregate("gears", F.lit(0.0), lambda total, gear: total + gear["effort"])
+    split = by_key.select(*keys, "total", all_gears.alias("all_gears"), F.explode_outer("gears").alias("gear"))
+    share = F.col("gear.effort") / F.col("all_gears")
+    return split.select(*keys, F.col("gear.Gear").alias("Gear"), share.alias("share"),
+                        (F.col("total") * F.coalesce(share, F.lit(1.0))).alias("catch_tot"))
+
+
 def model_inputs(climate: DataFrame, effort: DataFrame, catch: DataFrame, region_mask: DataFrame,
                  first: int, last: int, run: str = "obsclim") -> DataFrame:
     """Climate, effort by sector and catch per overlapping model region, one row for every region and year.
@@ -107,3 +133,21 @@ def resent_files(effort: DataFrame) -> DataFrame:
     return files.join(originals.where(F.col("copies") > 1), ["name", "content"]).where(
         F.col("source_file") != F.col("original")
     ).select("source_file", "original", year_from_path("source_file").alias("Year"), "delivered", "n_rows", "NomActive")
+
+
+def clean_records(effort: DataFrame, cells: DataFrame) -> DataFrame:
+    """Delivered lines without re-sent files, with missing sectors restored and a reason where a line is unusable.
+
+    ``effort`` holds the records as delivered. A null sector comes from the file
+    name, ``mapped_<Year>_<Sector>_<SAUP>.csv``. ``reason`` is the first that
+    applies: no such cell, no effort, negative effort, unknown group.
+    """
+    again = broadcast_if_bounded(resent_files(effort).select("source_file"))
+    named = F.regexp_extract(F.substring_index("source_file", "/", -1), r"^mapped_\d+_([^_]+)_", 1)
+    lines = effort.join(again, "source_file", "left_anti").withColumns({
+        "Year": year_from_path("source_file"), "Sector": F.coalesce("Sector", F.nullif(named, F.lit(""))),
+        "NomActive": nan_to_null("NomActive")})
+    placed = attach_regions(lines, cells.select("Lon", "Lat", F.lit(True).alias("in_grid")))
+    reason = (F.when(F.col("in_grid").isNull(), "no_cell").when(F.col("NomActive").isNull(), "no_effort")
+              .when(F.col("NomActive") < 0, "negative_effort").when(F.col("FGroup") == UNKNOWN_EEZ, "unknown_group"))
+    return placed.select("source_file", "Year", "Lat", "Lon", "SAUP", "Gear", "FGroup", "Sector", "NomActive", reason.alias("reason"))

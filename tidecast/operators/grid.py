@@ -63,23 +63,19 @@ def grid_from_extent(spark: SparkSession, cells: DataFrame) -> DataFrame:
     )
 
 
-def refine_grid(cells: DataFrame, factor: int = 2) -> DataFrame:
-    """Split each cell into ``factor`` x ``factor`` sub-cells with the same values; Area is shared out."""
-    step = RES / factor
-    offsets = [(-RES / 2 + step / 2 + step * k) for k in range(factor)]
+def split_cells(cells: DataFrame, size: float, factor: int = 2) -> DataFrame:
+    """Split each cell of ``size`` degrees into ``factor`` x ``factor`` sub-cells that carry its values."""
+    step = size / factor
+    offsets = [(-size / 2 + step / 2 + step * k) for k in range(factor)]
     off = F.array(*[F.lit(o) for o in offsets])
-    return (
-        cells.withColumn("dx", F.explode(off))
-        .withColumn("dy", F.explode(off))
-        .select(
-            "Seq",
-            (F.col("Lon") + F.col("dx")).alias("Lon"),
-            (F.col("Lat") + F.col("dy")).alias("Lat"),
-            "LME",
-            "fao_area",
-            (F.col("Area") / (factor * factor)).alias("Area"),
-        )
-    )
+    split = cells.withColumn("dx", F.explode(off)).withColumn("dy", F.explode(off))
+    return split.withColumns({"Lon": F.col("Lon") + F.col("dx"), "Lat": F.col("Lat") + F.col("dy")}).drop("dx", "dy")
+
+
+def refine_grid(cells: DataFrame, factor: int = 2) -> DataFrame:
+    """Split each half-degree cell into ``factor`` x ``factor`` sub-cells with the same values; Area is shared out."""
+    return split_cells(cells, RES, factor).select(
+        "Seq", "Lon", "Lat", "LME", "fao_area", (F.col("Area") / (factor * factor)).alias("Area"))
 
 
 def feature_edges(polygons: DataFrame) -> DataFrame:

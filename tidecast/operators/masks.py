@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidecast.functions.columns import HIGH_SEAS
+
 CELL = ["Lon", "Lat"]
 
 # Cells of the global half-degree grid; a per-cell mask has at most this many rows.
@@ -225,24 +227,18 @@ def patch_cells(mask: DataFrame, patches: DataFrame) -> DataFrame:
 def fill_zone_names(zones: DataFrame) -> DataFrame:
     """Name the zones of the merged FAO and EEZ layer.
 
-    Ids up to ``HIGH_SEAS_MAX_ID`` become 0 and are administered by ``High Seas``;
-    other zones by their first sovereign. Zones without a figure name (joint
-    regimes, overlapping claims) take the first sovereign's name in
-    ``fao_official``, ``Country_FAO`` and ``figure_name``; all three test the
-    original ``figure_name``. A zone whose merged name is ``High Seas`` keeps it
-    as its figure name.
+    Ids up to ``HIGH_SEAS_MAX_ID`` become 0; these zones are on no continent and
+    all their names are ``High Seas``. Other zones are administered by their
+    first sovereign. Without a figure name (joint regimes, overlapping claims)
+    they take that name in ``fao_official``, ``Country_FAO`` and
+    ``figure_name``; all three test the original ``figure_name``.
     """
     high_seas = F.col("ID_mrgd") <= HIGH_SEAS_MAX_ID
-    unnamed = F.col("figure_name").isNull()
     sovereign = F.col("SOVEREIGN1")
-    return zones.select(
-        *[c for c in zones.columns if c not in ("ID_mrgd", "fao_official", "Country_FAO", "figure_name")],
-        F.when(high_seas, F.lit(0)).otherwise(F.col("ID_mrgd")).alias("ID_mrgd"),
-        F.when(high_seas, F.lit("High Seas")).when(F.col("ID_mrgd").isNotNull(), sovereign).alias("Admin_Country"),
-        F.when(unnamed, sovereign).otherwise(F.col("fao_official")).alias("fao_official"),
-        F.when(unnamed, sovereign).otherwise(F.col("Country_FAO")).alias("Country_FAO"),
-        F.when(F.col("nm_mrgd") == "High Seas", F.col("nm_mrgd"))
-        .when(unnamed, sovereign)
-        .otherwise(F.col("figure_name"))
-        .alias("figure_name"),
-    )
+    names = {name: F.when(high_seas, HIGH_SEAS).when(F.col("figure_name").isNull(), sovereign).otherwise(F.col(name))
+             for name in ("fao_official", "Country_FAO", "figure_name")}
+    continent = {"continent": F.when(high_seas, None).otherwise(F.col("continent"))} if "continent" in zones.columns else {}
+    return zones.withColumns({
+        **names, **continent, "ID_mrgd": F.when(high_seas, 0).otherwise(F.col("ID_mrgd")),
+        "Admin_Country": F.when(high_seas, HIGH_SEAS).when(F.col("ID_mrgd").isNotNull(), sovereign),
+    })

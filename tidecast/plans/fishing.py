@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidecast.operators import fishing as FI
 from tidecast.plans.common import CATCH_ROWS_SQL, EFFORT_ROWS_SQL, FGROUP_LABELS_SQL, effort, grid_cells, table
+from tidecast.session import work_path
 
 
 def zone_fleet_access_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,29 @@ LEFT JOIN c ON (c.Year, c.LME, c.SAUP, c.FGroup, c.Sector) IS NOT DISTINCT FROM
 """
 
 
+def catch_by_gear_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch split over fishing gears by their share of the effort on the same group, since catch names no gear."""
+    return FI.catch_by_gear(
+        effort(spark, data_dir), table(spark, data_dir, "catch_cells"),
+        grid_cells(spark, data_dir).select("Lon", "Lat", "LME"), table(spark, data_dir, "fgroup_codes"))
+
+
+CATCH_BY_GEAR_SQL = f"""
+WITH e AS (
+  SELECT Year, LME, FGroup, CASE WHEN Sector = 'I' THEN 'industrial' WHEN Sector IS NOT NULL THEN 'artisanal' END AS Sector,
+         Gear, SUM(NomActive) AS effort
+  FROM ({EFFORT_ROWS_SQL}) r LEFT JOIN grid_cells g ON g.Lon = r.Lon AND g.Lat = r.Lat GROUP BY ALL HAVING SUM(NomActive) > 0),
+c AS (
+  SELECT Year, LME, label AS FGroup, CASE WHEN Sector = 2 THEN 'artisanal' WHEN Sector IS NOT NULL THEN 'industrial' END AS Sector,
+         COALESCE(SUM(catch_tot), 0.0) AS total
+  FROM ({CATCH_ROWS_SQL}) r LEFT JOIN grid_cells g ON g.Lon = r.Lon AND g.Lat = r.Lat
+  LEFT JOIN ({FGROUP_LABELS_SQL}) l ON l.FunctionalGrp = r.FGroup GROUP BY ALL),
+s AS (SELECT *, effort / SUM(effort) OVER (PARTITION BY Year, LME, FGroup, Sector) AS share FROM e)
+SELECT c.Year, c.LME, c.FGroup, c.Sector, Gear, share, total * COALESCE(share, 1.0) AS catch_tot
+FROM c LEFT JOIN s ON (s.Year, s.LME, s.FGroup, s.Sector) IS NOT DISTINCT FROM (c.Year, c.LME, c.FGroup, c.Sector)
+"""
+
+
 def model_region_inputs_job(spark: SparkSession, data_dir: str, first: int = 1961, last: int = 2010) -> DataFrame:
     """The yearly input table of the regional ecosystem models: climate, effort by sector and catch."""
     return FI.model_inputs(table(spark, data_dir, "climate_grid"), effort(spark, data_dir),
@@ -95,3 +120,26 @@ WITH f AS (
 g AS (SELECT *, first_value(source_file) OVER (PARTITION BY name, lines ORDER BY delivered, source_file COLLATE "C") AS original FROM f)
 SELECT source_file, original, Year, delivered, n_rows, NomActive FROM g WHERE source_file <> original
 """
+
+
+def clean_effort_records_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delivered effort lines as one trusted table, the unusable ones set aside with a reason.
+
+    One pass writes two tables below ``out_dir``, ``table=trusted`` and
+    ``table=quarantine``. Returns the lines of both.
+    """
+    cleaned = FI.clean_records(table(spark, data_dir, "effort_cells"), grid_cells(spark, data_dir))
+    side = F.when(F.col("reason").isNull(), "trusted").otherwise("quarantine")
+    out = out_dir or work_path(spark, "clean_effort")
+    cleaned.withColumn("table", side).write.mode("overwrite").partitionBy("table").parquet(out)
+    return spark.read.schema(cleaned.schema).parquet(out).select(*cleaned.columns)
+
+
+CLEAN_EFFORT_RECORDS_SQL = f"""
+SELECT source_file, Year, Lat, Lon, SAUP, Gear, FGroup,
+       COALESCE(Sector, NULLIF(regexp_extract(source_file, '/mapped_[0-9]+_([^_/]+)_[^/]*$', 1), '')) AS Sector, NomActive,
+       CASE WHEN NOT EXISTS (FROM grid_cells g WHERE g.Lon = e.Lon AND g.Lat = e.Lat) THEN 'no_cell'
+            WHEN NomActive IS NULL THEN 'no_effort' WHEN NomActive < 0 THEN 'negative_effort'
+            WHEN FGroup = 'Unknown_EEZ' THEN 'unknown_group' END AS reason
+FROM ({EFFORT_ROWS_SQL}) e WHERE source_file NOT IN (SELECT source_file FROM ({RESENT_EFFORT_FILES_SQL}) r)
+"""

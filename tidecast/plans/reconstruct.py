@@ -60,13 +60,13 @@ GLOBAL = Preset()
 REGIONAL = Preset(key="region", fill_gaps=False, keep_unshared=True)
 
 
-def _keep(df: DataFrame) -> DataFrame:
+def keep(df: DataFrame) -> DataFrame:
     """A small per-region table cut from its lineage: written once as Parquet under the
     session's checkpoint folder and read back. Unlike an unpersisted ``checkpoint()``, which
     runs its plan once to count and again to write, the plan runs once."""
     out = work_path(df.sparkSession, "kept")
     df.write.parquet(out)
-    return df.sparkSession.read.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
 
 
 def observed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,14 +162,14 @@ def reconstruction(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL,
         years = observed.groupBy(*by_year).agg(sum_or_zero("NomActive").alias("NomActive"))
     else:
         observed, years = None, effort_region_years(spark, data_dir, preset)
-    years = _keep(years)
+    years = keep(years)
     e = years.select(key, "Year", "NomActive")
-    c = _keep(catch)
+    c = keep(catch)
     drivers = S.choose_driver(e, c, key=key)
     ds = S.driver_series(e, c, drivers, key=key)
-    peaks = _keep(S.peak_years(ds, key=key))
-    training = _keep(S.training_years(ds, peaks, preset.policies, key=key))
-    fits = _keep(fit_trends(training, peaks, k_table(spark, years, preset), preset.default_k, key=key))
+    peaks = keep(S.peak_years(ds, key=key))
+    training = keep(S.training_years(ds, peaks, preset.policies, key=key))
+    fits = keep(fit_trends(training, peaks, k_table(spark, years, preset), preset.default_k, key=key))
     series = R.reconstruct(e, c, drivers, peaks, training, fits, war_decision=preset.war_decision,
                            fill_gaps=preset.fill_gaps, key=key)
     return Reconstruction(observed, e, c, drivers, peaks, training, fits, series)
@@ -289,9 +289,9 @@ def allocated_rows(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL,
     key = preset.key
     groups = GROUPS if key == "region_key" else REGIONAL_GROUPS
     shares = R.allocation_shares(r.observed, groups, *shares_window, key=key, windows=windows)
-    policy_series = _keep(r.series.where(F.col("policy") == preset.policies[0]))
+    policy_series = keep(r.series.where(F.col("policy") == preset.policies[0]))
     if donors is not None:
-        policy_series = _keep(R.with_borrowed(policy_series, R.borrow_trend(policy_series, donors, key=key), key))
+        policy_series = keep(R.with_borrowed(policy_series, R.borrow_trend(policy_series, donors, key=key), key))
     hist = R.allocate(policy_series, shares, groups, cut_year, key=key, windows=windows,
                       keep_unshared=preset.keep_unshared).withColumn("source", F.lit("allocated"))
     measures = [c for c in ("EffActive", "GT") if c in r.observed.columns]
@@ -321,11 +321,11 @@ def check_allocation_job(spark: SparkSession, data_dir: str, rel_tol: float = 1e
     r = reconstruction(spark, data_dir, preset)
     key = preset.key
     groups = GROUPS if key == "region_key" else REGIONAL_GROUPS
-    shares = _keep(R.allocation_shares(r.observed, groups, key=key))
+    shares = keep(R.allocation_shares(r.observed, groups, key=key))
     share_sums = shares.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_groups"), F.sum("share").alias("share_sum")
     )
-    policy_series = _keep(r.series.where(F.col("policy") == PUBLISHED_POLICY))
+    policy_series = keep(r.series.where(F.col("policy") == PUBLISHED_POLICY))
     series = policy_series.where(F.col("Year") < 1950).select(key, "Year", F.col("NomActive").alias("total"))
     allocated = R.allocate(policy_series, shares, groups, key=key, keep_unshared=preset.keep_unshared).groupBy(
         key, "Year"

@@ -120,6 +120,31 @@ SCHEMAS: dict[str, T.StructType] = {
         + [T.StructField(m, T.DoubleType()) for m in CATCH_MEASURES]
         + [T.StructField("V6", T.StringType())]
     ),
+    "zone_features": T.StructType(
+        [
+            T.StructField("feature_id", T.LongType()),
+            T.StructField("ID_mrgd", T.IntegerType()),
+        ]
+        + [T.StructField(name, T.StringType()) for name in (
+            "nm_mrgd", "POL_TYPE", "SOVEREIGN1", "SOVEREIGN2", "continent", "fao_official", "Country_FAO", "figure_name")]
+        + [T.StructField("rings", T.ArrayType(T.ArrayType(POINT)))]
+    ),
+    "area_codes": T.StructType(
+        [
+            T.StructField("lon", T.DoubleType()),
+            T.StructField("lat", T.DoubleType()),
+            T.StructField("value", T.DoubleType()),
+        ]
+    ),
+    "mask_corrections": T.StructType(
+        [
+            T.StructField("Lon", T.DoubleType()),
+            T.StructField("Lat", T.DoubleType()),
+            T.StructField("LME", T.IntegerType()),
+            T.StructField("fao_area", T.IntegerType()),
+            T.StructField("issued", T.DateType()),
+        ]
+    ),
     "effort_release_prev": T.StructType(
         [
             T.StructField("idx", T.LongType()),
