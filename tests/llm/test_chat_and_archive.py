@@ -4,10 +4,13 @@ import base64
 import hashlib
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tidecast.llm.chat import branches, format_branches, format_conversations, format_turns, read_turns, unescape
 from tidecast.llm.web_archive import (
-    CaptureReader, archive_pages, build_index, parse_record, url_key, write_archives,
+    CaptureReader, archive_pages, build_index, describe_record, parse_record, read_captures, record, url_key, write_archives,
 )
 from tidecast.session import work_path
 
@@ -81,6 +84,49 @@ def test_single_lookups_search_the_directory(spark):
     assert archive_pages(pages.limit(0), "2024-01-01T00:00:00Z").count() == 0
 
 
+def test_large_and_missing_page_ids_stay_exact(spark):
+    large = 2**60
+    rows = [(large + 3, "http://a.example/", "same"), (large + 1, "http://a.example/", "same"), (None, "http://a.example/", "same"),
+            (5, None, "other"), (-7, None, "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("digest", F.lit("kept apart"))
+    found = {r.page_id: (r.record_type, r.refers_to) for r in archive_pages(pages, "2024-01-01T00:00:00Z").collect()}
+    assert found == {large + 3: ("response", None), large + 1: ("revisit", large + 3), None: ("revisit", large + 3),
+                     5: ("response", None), -7: ("response", None)}
+
+
+def test_blocks_grow_when_the_directory_is_full(spark):
+    folder = work_path(spark, "test-archives")
+    pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
+    index = build_index(write_archives(pages, folder, "2024-01-01T00:00:00Z"), folder, block_lines=1, directory_entries=2)
+    assert len(index.blocks) <= 2 + 8 < len(PAGES)
+    assert read_captures(pages.select("page_id", "url"), index).count() == len(PAGES)
+
+
+def test_a_damaged_payload_is_noticed():
+    whole = record("4", "http://a.example/", b"payload", None, "2024-01-01T00:00:00Z")
+    assert describe_record(whole)[0] == 7
+    with pytest.raises(ValueError, match="urn:page:4.*damaged"):
+        describe_record(whole.replace(b"payload", b"paXload"))
+
+
+def test_stages_leave_clashing_columns_alone(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    names = ["group_size", "kept", "keep_id", "dup_hash", "dup_again", "dropped_id", "id", "found", "score", "word_counts", "copies", "key"]
+    docs = spark.read.parquet(f"{data}/documents.parquet").withColumns({name: F.col("doc_id") * 3 + k for k, name in enumerate(names)})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, data)
+        assert left.columns == docs.columns, name
+        rows = left.select("doc_id", *names).collect()
+        assert rows and all(list(r)[1:] == [r.doc_id * 3 + k for k in range(len(names))] for r in rows), name
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, data).count() >= docs.count()
+
+
+def test_stages_pass_on_empty_tables(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    empty = spark.read.parquet(f"{data}/documents.parquet").limit(0)
+    assert [stage(spark, empty, data).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{data}/documents.parquet")

@@ -8,6 +8,7 @@ import numpy as np
 from tidecast.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from tidecast.llm.near_dedup import drop_near_duplicates, near_duplicates, similar_pairs
 from tidecast.llm.shingles import shingle_sets
+from tidecast.session import work_path
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "pe", "sa") for b in ("ra", "ti", "vo", "zu", "ne")]
 
@@ -106,3 +107,21 @@ def test_exact_duplicates_of_odd_tables(spark):
     marked = sorted((r.text, r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in mark_exact_duplicates(odd).collect())
     assert marked == [("t", 0, 0, 2, True)] * 2 + [("u", 4, 4, 2, True)] * 2 + [("v", 0, 4, 2, False), ("v", 4, 4, 2, True)]
     assert sorted((r.text, r.doc_id) for r in drop_exact_duplicates(odd).collect()) == [("t", None), ("u", 4), ("v", 4)]
+
+
+def test_many_groups_shuffle_hashes_but_no_texts(spark):
+    texts = [f"{'long common beginning ' * 20}{k % 40}" for k in range(120)] + [f"alone {k}" for k in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    few, many = ({tuple(r) for r in mark_exact_duplicates(docs, broadcast_rows=rows).collect()} for rows in (1000, 0))
+    assert few == many and sum(r[-1] for r in many) == 70
+    assert {r.doc_id for r in drop_exact_duplicates(docs, broadcast_rows=0).collect()} == {r[0] for r in many if r[-1]}
+    stored_docs = spark.read.parquet(_written(spark, docs))
+    plan = mark_exact_duplicates(stored_docs, broadcast_rows=0).select("doc_id", "keep_id")._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchanges and not any("text#" in line for line in exchanges)
+
+
+def _written(spark, docs):
+    path = work_path(spark, "test-docs")
+    docs.write.parquet(path)
+    return path

@@ -28,6 +28,21 @@ def test_cut_texts_have_the_ids_of_whole_texts():
             assert [i for part in parts for i in codec.encode_ordinary(part)] == whole
 
 
+@pytest.mark.parametrize("before,after", [("", ""), ("a.", "end"), ("x\n", " 1"), ("", "!"), ("word", "\n")])
+def test_millions_of_spaces_are_one_piece(before, after):
+    # As long as the split pattern can cope, the ids must agree with it; their rule then holds for any length.
+    for name in ("byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"):
+        codec = encoding(tokenizer_file(name))
+        for white in (" " * 70_000, "\n \t" * 30_000, "\u3000" * 60_000):
+            text = before + white + after + white
+            assert encode_text(codec, text).tolist() == codec.encode_ordinary(text)
+        text = before + " " * 3_000_000 + after
+        ids = encode_text(codec, text)
+        assert codec.decode_bytes(ids.tolist()).decode() == text
+        shorter = codec.encode_ordinary(before + " " * 65_600 + after)
+        assert ids[-1] == shorter[-1] and ids[0] == shorter[0]
+
+
 def test_encode_and_decode_columns(spark):
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")

@@ -3,7 +3,9 @@
 Long texts are cut before they are encoded, always in front of a space that
 follows a visible ASCII character. The split pattern never matches across such
 a place and looks ahead only within white space, so the pieces' ids joined are
-the whole text's ids. Decoding joins the tokens' raw bytes, which restores any
+the whole text's ids. The pattern's look-ahead can't cope with a million spaces
+in a row, so a very long run of white space is encoded as the one piece that the
+pattern would make of it. Decoding joins the tokens' raw bytes, which restores any
 text byte for byte, also where a token ends within a character.
 
 Ids are stored as packed little-endian unsigned 32-bit integers. Null texts
@@ -30,6 +32,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 PIECE_CHARS = 50_000
 _BOUNDARY = re.compile(r"(?<=[!-~])(?= )")
+# White space as the split pattern's library knows it; a run is sought at its first character only.
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_RUN = re.compile(rf"(?<![{_WHITE}])[{_WHITE}]{{{PIECE_CHARS},}}")
 
 
 def ranks_of(data: bytes) -> dict[bytes, int]:
@@ -71,8 +76,16 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode_text(codec: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    parts = [np.array(codec.encode_ordinary(part), dtype="<u4") for part in pieces(text or "")]
-    return parts[0] if len(parts) == 1 else np.concatenate(parts)
+    text, start, parts = text or "", 0, []
+    for run in _LONG_RUN.finditer(text) if len(text) >= PIECE_CHARS else ():
+        # The last white character belongs to what follows, if anything does.
+        end = run.end() - (run.end() < len(text))
+        parts += [codec.encode_ordinary(part) for part in pieces(text[start : run.start()])]
+        parts.append(codec._encode_single_piece(text[run.start() : end]))
+        start = end
+    parts += [codec.encode_ordinary(part) for part in pieces(text[start:])]
+    packed = [np.array(part, dtype="<u4") for part in parts]
+    return packed[0] if len(packed) == 1 else np.concatenate(packed)
 
 
 def encoder(ranks: bytes, pattern: str = PATTERN) -> Callable[[Column], Column]:

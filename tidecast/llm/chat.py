@@ -119,6 +119,8 @@ READ_BACK = "struct<n_turns: long, turns_sha256: string, loss_chars: long, loss_
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """Format all conversations and report what reading the result gives back, one row per ``conv_id``.
 
+    Rows without a ``conv_id`` belong to no conversation and are left out.
+
     ``turns_sha256`` covers role, line feed, text and line feed of each turn;
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask.
     """

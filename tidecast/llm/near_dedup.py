@@ -204,8 +204,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The row with the smallest id of each group of near duplicates, with the columns of ``docs``."""
-    dropped = near_duplicates(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("dropped_id")).distinct()
-    gone = small(stored(dropped, "dropped"))
-    return docs.join(gone, F.col(id_col) == F.col("dropped_id"), "left_anti")
+    dropped = near_duplicates(docs, id_col, text_col).where("not kept").select(id_col).distinct()
+    return docs.join(small(stored(dropped, "dropped")), id_col, "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
 
 

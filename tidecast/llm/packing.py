@@ -88,7 +88,7 @@ def pack(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: s
         base = TaskContext.get().partitionId() << 33
         made = 0
         waiting: list[Piece] = []
-        texts: dict[int, tuple[object, np.ndarray]] = {}
+        texts: dict[int, tuple[object, np.ndarray, int, int]] = {}  # id, open ids, where they start, number of all ids
 
         def rows(sequences: list[list[Piece]]) -> pa.RecordBatch:
             nonlocal made
@@ -96,8 +96,8 @@ def pack(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: s
             for sequence in sequences:
                 offset = 0
                 for document, start, size in sequence:
-                    key, ids = texts[document]
-                    out.append((key, start, size, len(ids), base + made, offset, ids[start : start + size].tobytes()))
+                    key, ids, first, total = texts[document]
+                    out.append((key, start, size, total, base + made, offset, ids[start - first : start - first + size].tobytes()))
                     offset += size
                 made += 1
             return pa.RecordBatch.from_arrays(
@@ -109,11 +109,13 @@ def pack(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: s
             kinds = [batch.schema.field(0).type, *[pa.int64()] * 5, pa.binary()]
             for key, text in zip(*[column.to_pylist() for column in batch.columns], strict=True):
                 ids = np.append(encode_text(codec, text), np.uint32(end_id)).astype("<u4")
-                texts[count] = (key, ids)
+                texts[count] = (key, ids, 0, len(ids))
                 whole = len(ids) - len(ids) % length
                 if whole:
                     yield rows([[(count, start, length)] for start in range(0, whole, length)])
                 if whole < len(ids):
+                    # A long text waits with its rest only.
+                    texts[count] = (key, ids[whole:].copy(), whole, len(ids))
                     waiting.append((count, whole, len(ids) - whole))
                     tokens += len(ids) - whole
                 else:

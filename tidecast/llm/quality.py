@@ -22,7 +22,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.common import text_or_empty
+from tidecast.llm.common import text_or_empty, unused_name
 
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
@@ -113,14 +113,15 @@ def quality_signals(docs: DataFrame, text_col: str = "text", max_lost: float = M
     kept_lines = F.filter(F.array_distinct(lines), lambda line: ~line_fails(line))
     counts = bind(words, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words")))
-    found = docs.withColumn("word_counts", counts).withColumns({
-        "n_words": F.col("word_counts.n_words"),
+    both = unused_name(docs, "word_counts")
+    found = docs.withColumn(both, counts).withColumns({
+        "n_words": F.col(both)["n_words"],
         "word_chars": word_chars(text).cast("long"),
         "n_symbols": count_of(text, SYMBOLS).cast("long"),
         "n_dup_lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": F.col("word_counts.n_repeat_words"),
+        "n_repeat_words": F.col(both)["n_repeat_words"],
         "cleaned_text": F.array_join(kept_lines, "\n"),
-    }).drop("word_counts")
+    }).drop(both)
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return found.withColumn("lost_chars", F.col("word_chars") - word_chars(F.col("cleaned_text"))).withColumns({
         "base_failed": base,

@@ -19,8 +19,10 @@ that are much more frequent in toxic than in ordinary texts, chosen greedily
 until every toxic text holds several of them. A passage copied across toxic
 texts adds nothing once the words that explain them are chosen.
 
-Empty and null texts have no windows and get the lowest score. Without labelled
-texts of both kinds the model can't be fitted and an error says so.
+Empty and null texts have no windows and get the lowest score. If the documents
+hold no labelled text at all, as in an empty table, nothing tells them apart and
+all count as ordinary. With labelled texts of one kind only, the model can't be
+fitted and an error says so.
 """
 
 from __future__ import annotations
@@ -114,6 +116,8 @@ class ToxicityModel:
         return max(-MOST, min(total, MOST))
 
     def score(self, text: str | None) -> float:
+        if not self.weights[1]:
+            return 1 / (1 + math.exp(-self.weights[0]))
         return 1 / (1 + math.exp(-(self.weights[0] + self.weights[1] * self.evidence(text))))
 
 
@@ -246,6 +250,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         rows.where("toxic = 0").orderBy(order).limit(settings.ordinary_texts))
     texts = docs.select(id_col, text_or_empty(text_col).alias("sample"))
     sample = texts.join(F.broadcast(drawn), id_col).orderBy(id_col).select("toxic", "sample").collect()
+    if not sample:
+        return ToxicityModel(b"", b"", b"", weights=(-1.0, 0.0))
     return fit([r.sample for r in sample if r.toxic == 1], [r.sample for r in sample if r.toxic == 0], settings)
 
 

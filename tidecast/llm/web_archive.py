@@ -13,7 +13,9 @@ reads the record's bytes from its archive.
 Archives and index blocks go to a folder that all executors share, given as a
 URI that pyarrow can open. Files are named by task attempt and only those of
 finished tasks are listed, so a repeated task does no harm. Null payloads are
-empty; pages without a URL are filed under their id.
+empty; pages without a URL are filed under their id. Page ids travel as text, so
+large ones stay exact beside missing ones. Of captures with the same URL and id,
+a lookup finds one.
 """
 
 from __future__ import annotations
@@ -32,17 +34,18 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidecast.llm.common import small, stored
 from tidecast.session import work_path
 
 ARCHIVE_BYTES = 256_000_000
 BLOCK_LINES = 1000
-# One directory entry stands for a whole block; tasks hold the directory in memory.
-DIRECTORY_ENTRIES = 1_000_000
+# One directory entry stands for a whole block; tasks hold the directory in memory, so blocks grow with the captures.
+DIRECTORY_ENTRIES = 500_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-CAPTURES = "page_id long, url string, archive string, position long, size long"
+CAPTURES = "page_id string, url string, archive string, position long, size long"
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -52,7 +55,7 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def url_key(url: str | None, page_id: int | None) -> str:
+def url_key(url: str | None, page_id: str | int | None) -> str:
     """Index key: host labels from the top level down, then the path and query, then the page's id."""
     try:
         parts = urlsplit((url or "").strip())
@@ -60,14 +63,20 @@ def url_key(url: str | None, page_id: int | None) -> str:
         place = f"{host})" + (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
     except ValueError:  # not a URL
         place = url or ""
-    return " ".join([place.replace(" ", "%20").replace("\n", "%0A").replace("\r", "%0D") or "-", f"{page_id or 0:020d}"])
+    return " ".join([place.replace(" ", "%20").replace("\n", "%0A").replace("\r", "%0D") or "-", ("" if page_id is None else str(page_id)).zfill(20)])
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+@F.pandas_udf(T.StringType())
+def url_keys(urls: pd.Series, page_ids: pd.Series) -> pd.Series:
+    """:func:`url_key` for a batch of captures."""
+    return pd.Series([url_key(url, page_id) for url, page_id in zip(urls, page_ids, strict=True)], dtype=object)
+
+
+def record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """One WARC record: a response with the payload, or a revisit with its headers only."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    revisit = refers_to is not None
+    revisit, page_id = refers_to is not None, page_id or ""
     block = http if revisit else http + payload
     target = (url or "").replace("\r", "%0D").replace("\n", "%0A") or f"urn:page:{page_id}"
     head = [
@@ -102,7 +111,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_bytes: int
         F.max("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "payloads")
     rows = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("digest")).join(
         small(repeated), "digest", "left").select(
-        "page_id", "url", "html", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+        F.col("page_id").cast("string"), "url", "html",
+        F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).cast("string").alias("refers_to"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = open_folder(folder)
@@ -117,7 +127,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_bytes: int
                     name, count, position = f"pages-{attempt}-{count}.warc.gz", count + 1, 0
                     out = files.open_output_stream(f"{root}/{name}", compression=None)
                 packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-                whole = record(int(page_id), url, html.encode(), None if pd.isna(refers) else int(refers), date)
+                whole = record(page_id, url, html.encode(), refers, date)
                 data = packer.compress(whole) + packer.flush()
                 out.write(data)
                 found.append((page_id, url, name, position, len(data)))
@@ -138,10 +148,15 @@ class CaptureIndex:
     blocks: list[tuple[str, int, int]]
 
 
-def build_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> CaptureIndex:
-    """Sort captures by key, write them in compressed blocks and return the directory."""
-    key = F.udf(url_key, "string")
-    lines = captures.select(F.concat_ws(" ", key("url", "page_id"), F.to_json(F.struct("archive", "position", "size"))).alias("line"))
+def build_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES,
+                directory_entries: int = DIRECTORY_ENTRIES) -> CaptureIndex:
+    """Sort captures by key, write them in compressed blocks and return the directory.
+
+    Blocks hold ``block_lines`` captures, or more if the directory would
+    otherwise pass ``directory_entries``, but for a short last block of each task.
+    """
+    block_lines = max(block_lines, -(-captures.count() // directory_entries))
+    lines = captures.select(F.concat_ws(" ", url_keys("url", "page_id"), F.to_json(F.struct("archive", "position", "size"))).alias("line"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = open_folder(folder)
@@ -167,8 +182,6 @@ def build_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
 
     directory = stored(lines.repartitionByRange("line").sortWithinPartitions("line").mapInPandas(
         write, "line string, file string, position long, size long"), "directory")
-    if directory.count() > DIRECTORY_ENTRIES:
-        raise ValueError("the directory is too long to search in memory; use more lines in a block")
     entries = sorted(tuple(row) for row in directory.collect())
     return CaptureIndex(folder, [entry[0] for entry in entries], [entry[1:] for entry in entries])
 
@@ -189,7 +202,7 @@ class CaptureReader:
             self.open[name] = self.files.open_input_file(f"{self.root}/{name}")
         return self.open[name].read_at(size, position)
 
-    def read(self, url: str | None, page_id: int) -> bytes | None:
+    def read(self, url: str | None, page_id: str | int | None) -> bytes | None:
         """The record of a page, or None if the archives don't hold it."""
         key = url_key(url, page_id) + " "
         number = bisect_right(self.index.first_lines, key + "~") - 1
@@ -205,7 +218,23 @@ class CaptureReader:
         return zlib.decompress(self._read(found["archive"], found["position"], found["size"]), 31)
 
 
-FOUND = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+FOUND = "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string"
+
+
+def describe_record(data: bytes) -> tuple[int, str, str, str | None]:
+    """Payload size and digest, record type, and the page a revisit refers to.
+
+    Size and digest of a response are taken from its payload. They must agree
+    with the headers, which stand for the payload in revisits.
+    """
+    warc, http, payload = parse_record(data)
+    size, digest = int(http["Content-Length"]), warc["WARC-Payload-Digest"].removeprefix("sha1:")
+    if warc["WARC-Type"] == "response":
+        found = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        if found != (size, digest):
+            raise ValueError(f"the payload of {warc['WARC-Record-ID']} is damaged")
+    refers = warc.get("WARC-Refers-To")
+    return size, digest, warc["WARC-Type"], refers.strip("<>").rpartition(":")[2] if refers else None
 
 
 def read_captures(wanted: DataFrame, index: CaptureIndex) -> DataFrame:
@@ -220,18 +249,15 @@ def read_captures(wanted: DataFrame, index: CaptureIndex) -> DataFrame:
         for batch in batches:
             rows = []
             for page_id, url in zip(batch.page_id, batch.url, strict=True):
-                data = reader.read(url, int(page_id))
+                data = reader.read(url, page_id)
                 if data is not None:
-                    warc, http, _ = parse_record(data)
-                    refers = warc.get("WARC-Refers-To")
-                    rows.append((int(page_id), int(http["Content-Length"]), warc["WARC-Payload-Digest"].removeprefix("sha1:"),
-                                 warc["WARC-Type"], int(refers.strip("<>").rpartition(":")[2]) if refers else None))
-            found = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-            yield found.astype({"refers_to": "Int64"})
-
-    key = F.udf(url_key, "string")
-    ordered = wanted.select("page_id", "url", key("url", "page_id").alias("key")).repartitionByRange("key").sortWithinPartitions("key")
-    return ordered.select("page_id", "url").mapInPandas(read, FOUND)
+                    rows.append((page_id, *describe_record(data)))
+            yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
+
+    named = wanted.select(F.col("page_id").cast("string"), "url")
+    ordered = named.withColumn("key", url_keys("url", "page_id")).repartitionByRange("key").sortWithinPartitions("key")
+    return ordered.select("page_id", "url").mapInPandas(read, FOUND).withColumns(
+        {name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
 
 
 def archive_pages(pages: DataFrame, date: str) -> DataFrame:
