@@ -76,15 +76,23 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode_text(codec: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    text, start, parts = text or "", 0, []
-    for run in _LONG_RUN.finditer(text) if len(text) >= PIECE_CHARS else ():
-        # The last white character belongs to what follows, if anything does.
-        end = run.end() - (run.end() < len(text))
-        parts += [codec.encode_ordinary(part) for part in pieces(text[start : run.start()])]
-        parts.append(codec._encode_single_piece(text[run.start() : end]))
-        start = end
-    parts += [codec.encode_ordinary(part) for part in pieces(text[start:])]
-    packed = [np.array(part, dtype="<u4") for part in parts]
+    text = text or ""
+
+    def parts() -> Iterator[np.ndarray]:
+        start = 0
+        for run in _LONG_RUN.finditer(text) if len(text) >= PIECE_CHARS else ():
+            # The last white character belongs to what follows, if anything does.
+            end = run.end() - (run.end() < len(text))
+            yield from ordinary(text[start : run.start()])
+            yield np.array(codec._encode_single_piece(text[run.start() : end]), dtype="<u4")
+            start = end
+        yield from ordinary(text[start:])
+
+    def ordinary(part: str) -> Iterator[np.ndarray]:
+        # Packed piece by piece: lists of ids take many times the memory.
+        return (np.array(codec.encode_ordinary(piece), dtype="<u4") for piece in pieces(part))
+
+    packed = list(parts())
     return packed[0] if len(packed) == 1 else np.concatenate(packed)
 
 
