@@ -5,11 +5,11 @@ All inputs are series of one row per region and year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import is_war_year
-from tidecast.operators.reconstruct import READD_CUTOFF
+from tidecast.operators.reconstruct import LEAST_BASELINE, READD_CUTOFF
 
 REFERENCE = (1945, 1955)
 
@@ -39,7 +39,9 @@ def compare_war_years(effort: DataFrame, catch: DataFrame, peaks: DataFrame, fit
 
     ``fits`` holds the trends (``pred``) fitted without war years up to each
     region's peak. A policy puts catch back only where the catch series starts
-    early enough (:data:`~tidecast.operators.reconstruct.READD_CUTOFF`).
+    early enough (:data:`~tidecast.operators.reconstruct.READD_CUTOFF`). A
+    reference far below the region's war years would only scale noise, so both
+    results are null there, as they are without a reference.
     """
     in_reference = F.col("Year").between(*reference)
     effort_ref = effort.where(in_reference).groupBy(key).agg(F.avg("NomActive").alias("effort_ref"))
@@ -51,8 +53,11 @@ def compare_war_years(effort: DataFrame, catch: DataFrame, peaks: DataFrame, fit
     rows = war.join(first, key).join(fits.select(key, "Year", F.col("pred").alias("fitted")), [key, "Year"], "left").join(
         fitted_ref, key, "left").join(effort_ref, key, "left")
 
+    largest = F.max(F.greatest("catch_tot", "fitted")).over(Window.partitionBy(key))
+    usable = (F.col("fitted_ref") > 0) & (F.col("fitted_ref") >= LEAST_BASELINE * largest)
+
     def scaled(trend: str):
-        return F.col("effort_ref") * F.col(trend) / F.nullif(F.col("fitted_ref"), F.lit(0.0))
+        return F.when(usable, F.col("effort_ref") * F.col(trend) / F.col("fitted_ref"))
 
     return rows.withColumn("observed", F.col("catch_tot")).select(
         F.explode(policies).alias("policy"), key, "Year", "observed", "fitted", "fitted_ref", "effort_ref",

@@ -79,8 +79,10 @@ def check_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("NomActive") < 0).alias("negative_NomActive"),
         F.count_if(F.col("_in_grid").isNull()).alias("unmatched_cell"),
     )
+    # Two 64-bit hashes stand for a row; the null flags tell apart rows whose nulls are in different columns.
+    parts = [*[F.col(c) for c in raw.columns], *[F.col(c).isNull() for c in raw.columns]]
     repeats = (
-        raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("c"))
+        raw.groupBy(F.xxhash64(*parts), F.xxhash64(F.lit("second"), *parts)).agg(F.count(F.lit(1)).alias("c"))
         .agg(F.sum("c").alias("n"), F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("repeated_row"))
     )
     rules = [

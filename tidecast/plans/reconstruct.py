@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.columns import UNKNOWN_EEZ, eez_region_key, region_key, release_phase, sum_or_zero
+from tidecast.functions.columns import UNKNOWN_EEZ, eez_region_key, phase_label, region_key, release_phase, sum_or_zero
 from tidecast.operators import aggregate as agg
 from tidecast.operators import reconstruct as R
 from tidecast.operators import series as S
@@ -307,10 +307,10 @@ def allocated_rows(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL,
 def allocate_effort_job(spark: SparkSession, data_dir: str, windows: DataFrame | None = None,
                         donors: DataFrame | None = None) -> DataFrame:
     """Each region's reconstructed 1841-1949 totals split over fleet groups by their
-    1950-1960 shares, followed by the observed records. ``windows`` may move a region's
-    reference years and cut-over (see ``FAO88_HIGH_SEAS_WINDOWS``), ``donors`` lend regions
-    their early shape (see ``DONOR_PAIRS``)."""
-    return allocated_rows(spark, data_dir, windows=windows, donors=donors)
+    1950-1960 shares, followed by the observed records, with the four model phases.
+    ``windows`` may move a region's reference years and cut-over (see
+    ``FAO88_HIGH_SEAS_WINDOWS``), ``donors`` lend regions their early shape (see ``DONOR_PAIRS``)."""
+    return allocated_rows(spark, data_dir, windows=windows, donors=donors).withColumn("Phase", phase_label())
 
 
 def check_allocation_job(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9,
