@@ -123,6 +123,24 @@ def decoder(ranks: bytes) -> Callable[[Column], Column]:
     return decode
 
 
+def round_trip(ranks: bytes, pattern: str = PATTERN) -> Callable[[Column], Column]:
+    """A column function from texts to their packed ids (``ids``) and what these decode to (``decoded``).
+
+    Both come from one Python worker, which takes half the memory of :func:`encoder` followed by :func:`decoder`.
+    """
+    shared = _shared(ranks)
+
+    @F.pandas_udf("struct<ids: binary, decoded: binary>")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = encoding(shared.value, pattern)
+        for texts in batches:
+            found = [encode_text(codec, text) for text in texts]
+            yield pd.DataFrame({"ids": [ids.tobytes() for ids in found],
+                                "decoded": [codec.decode_bytes(ids.tolist()) for ids in found]}, dtype=object)
+
+    return both
+
+
 def _shared(data: bytes):
     from pyspark.sql import SparkSession
 

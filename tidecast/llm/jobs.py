@@ -39,10 +39,10 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual vocabulary and decode the ids again."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = read(spark, data_dir, "documents").select("doc_id", byte_bpe.encoder(ranks)("text").alias("ids"))
+    encoded = read(spark, data_dir, "documents").select("doc_id", byte_bpe.round_trip(ranks)("text").alias("done"))
     return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoder(ranks)("ids"), 256).alias("decoded_sha256"))
+        "doc_id", (F.octet_length("done.ids") / 4).cast("long").alias("n_tokens"), F.sha2("done.ids", 256).alias("ids_sha256"),
+        F.sha2("done.decoded", 256).alias("decoded_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
