@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from tidecast.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
-from tidecast.llm.near_dedup import drop_near_duplicates, near_duplicates, similar_pairs
+from tidecast.llm.near_dedup import SLOTS, drop_near_duplicates, near_duplicates, rarest, similar_pairs
 from tidecast.llm.shingles import shingle_sets
 from tidecast.session import work_path
 
@@ -74,6 +74,41 @@ def test_near_duplicates_of_odd_tables(spark):
     assert found == [(-1, -1), (3, 3), (3, 3), (7, 3)]
 
 
+def boilerplate_rows(count, seed=3):
+    """Texts that share 65 of 100 words, some with an edited copy that only keeps its own group's link."""
+    rng = random.Random(seed)
+    shared = [rng.choice(WORDS) for _ in range(65)]
+    texts = []
+    for k in range(count):
+        own = [rng.choice(WORDS) + str(rng.randrange(9)) for _ in range(35)]
+        texts.append(" ".join(shared + own))
+        if k % 10 == 0:
+            own[rng.randrange(35)] = "edited"
+            texts.append(" ".join(shared + own))
+            texts.append(" ".join(["edited", *shared[1:], *own]))
+    return list(enumerate(texts))
+
+
+def test_texts_that_share_boilerplate_match_brute_force(spark):
+    rows = boilerplate_rows(900)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
+    assert found == brute_components(rows)
+    assert len({root for _, root in found.values()}) == 900
+
+
+def test_similar_sets_share_a_rare_shingle():
+    rng = np.random.default_rng(4)
+    counts = rng.integers(0, 5, SLOTS)
+    for size in [1, 2, 3, 4, 5, 8, 50, 333]:
+        for _ in range(50):
+            a = np.unique(rng.integers(-2**62, 2**62, size))
+            b = np.unique(np.concatenate([rng.permutation(a)[: -(-size * 6 // 7)], rng.integers(-2**62, 2**62, size // 7)]))
+            shared = len(np.intersect1d(a, b))
+            if shared * 100 >= 75 * (len(a) + len(b) - shared):
+                assert len(np.intersect1d(rarest(a, counts), rarest(b, counts)))
+
+
 def test_shingles_and_block_comparison_match_sets():
     rng = random.Random(1)
     texts = [text for _, text in family_rows()] + [" ".join(rng.choices(WORDS, k=300_000))]

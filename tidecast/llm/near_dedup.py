@@ -7,9 +7,14 @@ texts with a similarity of 0.75 candidates with a probability over 0.99999.
 Texts with equal shingle sets form one class and go on as one. Within a bucket
 of a band, every text is first compared with the bucket's smallest id only, so
 large groups of copies cost one comparison each. Buckets that still hold texts
-of several groups are then compared across groups, block by block, with no cap
-on bucket or group sizes; texts already in the same group are not compared
-again. Groups are the connected components of all confirmed links.
+of several groups are then compared across groups; texts already in the same
+group are not compared again. Small buckets are compared whole. Large ones often
+come from boilerplate that unrelated texts share, so their texts are dealt anew
+by their rarest shingles: two texts with a similarity of 0.75 share at least
+three quarters of the larger set, hence one of the rarest quarter (plus one) of
+both, while shared boilerplate is common and brings no texts together. No link
+is lost and no size is capped. Groups are the connected components of all
+confirmed links.
 
 Texts with fewer words than a shingle have their whole word sequence as one
 shingle. Texts without words, null texts and rows without an id are linked with
@@ -33,7 +38,8 @@ WIDTH = 5
 PERCENT = 75
 PERMUTATIONS = 64
 BAND_VALUES = 4
-BLOCK = 128  # texts compared with each other at once
+BLOCK = 128  # texts compared with each other at once; larger buckets are dealt anew
+SLOTS = 1 << 20  # counters that tell common shingles from rare ones, whatever the number of shingles
 
 _SEEDS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -148,6 +154,48 @@ def _compare_blocks(percent: int):
     return run
 
 
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """The rarest shingles of a set, as many as any similar set must share one of.
+
+    The order, by count and then by value, is the same for all sets; a coarse
+    count only makes more candidates, it never loses one.
+    """
+    order = np.lexsort((shingles, counts[shingles & (SLOTS - 1)]))
+    return shingles[order[:len(shingles) - -(-len(shingles) * percent // 100) + 1]]
+
+
+def _rare_buckets(counts: np.ndarray, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = batch.column(2)
+            edges, values = sets.offsets.to_numpy(), sets.values.to_numpy()
+            found = [rarest(values[s:e], counts, percent) for s, e in zip(edges[:-1], edges[1:], strict=True)]
+            owner = pa.array(np.repeat(np.arange(len(found)), [len(keys) for keys in found]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([np.empty(0, np.int64), *found])), batch.column(0).take(owner),
+                 batch.column(1).take(owner)], ["bucket", "id", "root"])
+
+    return run
+
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How often the shingles of each of ``SLOTS`` slots occur; the result's size is fixed."""
+    slot = F.col("shingle").bitwiseAND(F.lit(SLOTS - 1))
+    table = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot.alias("slot")).count().toArrow()
+    counts = np.zeros(SLOTS, dtype=np.int64)
+    counts[table["slot"].to_numpy()] = table["count"].to_numpy()
+    return counts
+
+
+def _open_buckets(grouped: DataFrame, name: str) -> DataFrame:
+    """Buckets with texts of several groups: their size, their largest group and a digest of their texts."""
+    return stored(
+        grouped.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("texts"))
+        .groupBy("bucket").agg(F.max_by("root", F.struct("size", "root")).alias("largest"), F.sum("size").alias("members"),
+                               F.bit_xor("texts").alias("texts"), F.count("*").alias("groups"))
+        .where("groups > 1").drop("groups"), name)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH,
                     percent: int = PERCENT) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles``, ``component_id`` (smallest id of its group) and ``kept``.
@@ -179,16 +227,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = stored(components(confirmed.select(F.col("id").alias("a"), F.col("hub").alias("b"))), "groups")
 
     grouped = stored(members.join(small(first), F.col("id") == F.col("node"), "left").select(
-        "band", "id", "members", F.coalesce("root", "id").alias("root")), "grouped-members")
-    open_buckets = stored(grouped.groupBy("band", "root").agg(F.count("*").alias("size")).groupBy("band").agg(
-        F.max_by("root", F.struct("size", "root")).alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1").drop("groups"), "open-buckets")
+        F.col("band").alias("bucket"), "id", F.coalesce("root", "id").alias("root")), "grouped-members")
+    unresolved = stored(grouped.join(small(_open_buckets(grouped, "open-buckets")), "bucket"), "unresolved")
+    large = stored(unresolved.where(F.col("members") > BLOCK).select("id", "root").distinct().join(sets, "id"), "large-buckets")
+    dealt = stored(large.mapInArrow(_rare_buckets(_shingle_counts(large), percent), "bucket long, id long, root long"), "rare-buckets")
+    # Buckets of the same texts need comparing once.
+    rare = stored(_open_buckets(dealt, "open-rare-buckets").groupBy("texts", "members").agg(
+        F.min_by(F.struct("bucket", "largest"), "bucket").alias("one")).select("one.*", "members"), "distinct-rare-buckets")
+    compared = unresolved.where(F.col("members") <= BLOCK).select("bucket", "id", "root", "largest", "members").unionByName(
+        dealt.join(small(rare), "bucket"))
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK))
-    rows = grouped.join(small(open_buckets), "band").withColumn("block", block).join(sets, "id")
+    rows = compared.withColumn("block", block).join(sets, "id")
     packed = F.collect_list(F.struct("root", "shingles"))
-    every = rows.groupBy("band", "block").agg(packed.alias("every"))
-    strays = rows.where("root != largest").groupBy("band", "block").agg(packed.alias("strays"))
-    across = strays.drop("block").join(every.drop("block"), "band").select("strays", "every").mapInArrow(
+    every = rows.groupBy("bucket", "block").agg(packed.alias("every"))
+    strays = rows.where("root != largest").groupBy("bucket", "block").agg(packed.alias("strays"))
+    across = strays.drop("block").join(every.drop("block"), "bucket").select("strays", "every").mapInArrow(
         _compare_blocks(percent), "a long, b long")
     second = stored(components(across), "merged-groups").select(F.col("node").alias("root"), F.col("root").alias("merged"))
 
