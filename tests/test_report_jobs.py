@@ -1,4 +1,7 @@
-"""Hand-worked cases of the grid matrix, the round-trip check and the scenario comparison. All rows are made up."""
+"""Hand-worked cases of the grid matrix, the round-trip check, the scenario comparison and the regional release.
+
+All rows are made up.
+"""
 
 from __future__ import annotations
 
@@ -48,3 +51,33 @@ def test_scenarios_are_compared_with_partial_exclusion_up_to_the_last_year(spark
     monkeypatch.setattr(reconstruct, "reconstruction", lambda *_, **__: SimpleNamespace(series=series))
     got = {r.region_key: tuple(r)[1:] for r in reconstruct.scenario_sensitivity_job(spark, "").collect()}
     assert got == {"LME_1": (4.0, 8.0, 10.0, -50.0, 25.0), "LME_2": (1.0, 0.0, None, None, None)}
+
+
+def test_regional_release_splits_history_and_keeps_every_later_year(spark, tmp_path, monkeypatch):
+    groups = {"trawl": (1, "Bottom_Trawl", "demersalLarge", "I"), "lines": (2, "Lines_Longlines", "pelagicLarge", "UP")}
+    # In 1950-1960 trawls average 20 over two years and lines 60 over one, so they share the history 1 to 3.
+    observed = [("North", "trawl", 1950, 30.0), ("North", "trawl", 1951, 10.0), ("North", "lines", 1950, 60.0),
+                ("North", "trawl", 1961, 5.0), ("North", "lines", 2017, 1.0), ("South", "trawl", 1970, 3.0)]
+    series = [("North", 1900, 8.0), ("North", 1949, 100.0), ("North", 1950, 999.0), ("South", 1900, 7.0)]
+    made = SimpleNamespace(
+        observed=spark.createDataFrame(
+            [(region, *groups[g], year, value) for region, g, year, value in observed],
+            "region string, SAUP int, Gear string, FGroup string, Sector string, Year int, NomActive double"),
+        series=spark.createDataFrame([(reconstruct.PUBLISHED_POLICY, *row) for row in series],
+                                     "policy string, region string, Year int, NomActive double"))
+    monkeypatch.setattr(reconstruct, "reconstruction", lambda *_, **__: made)
+    out = str(tmp_path / "release")
+    release = reconstruct.release_effort_regional_job(spark, "", out)
+    assert release.columns == reconstruct.RELEASE_EFFORT_REGIONAL_COLUMNS
+    names = {values: name for name, values in groups.items()}
+    got = {(r.region, names.get((r.SAUP, r.Gear, r.FGroup, r.Sector)), r.Year): (r.NomActive, r.Phase) for r in release.collect()}
+    before, after = "transition", "experiment"
+    assert got == {
+        ("North", "trawl", 1900): (2.0, before), ("North", "lines", 1900): (6.0, before),
+        ("North", "trawl", 1949): (25.0, before), ("North", "lines", 1949): (75.0, before),
+        ("North", "trawl", 1950): (30.0, before), ("North", "lines", 1950): (60.0, before), ("North", "trawl", 1951): (10.0, before),
+        ("North", "trawl", 1961): (5.0, after), ("North", "lines", 2017): (1.0, after), ("South", "trawl", 1970): (3.0, after),
+        # South has no group in the reference years: its history stays as a row without group or effort.
+        ("South", None, 1900): (None, before),
+    }
+    assert spark.read.parquet(out).count() == len(got)
