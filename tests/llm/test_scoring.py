@@ -1,9 +1,13 @@
 """Toxicity, language-model, quality and personal-data operators on texts made up for the tests."""
 
 import math
+import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -63,6 +67,17 @@ def test_toxicity_of_very_long_texts(spark):
     assert len(late) > 20 and np.mean(late) >= 0.9
 
 
+def test_toxicity_model_is_the_same_in_every_process():
+    # Equally frequent words: sets hold them in another order under another hash seed.
+    code = ("import random; from tests.llm.test_scoring import labelled, toxicity; rows = labelled(random.Random(8), 300);"
+            "m = toxicity.fit([t + ' grobnikka grobnikmi grobnikzu grobnikne' for _, t, y in rows if y], [t for _, t, y in rows if not y]);"
+            "print(m.toxic, sorted(m.ratios.items()), m.toxic_words, m.weights)")
+    root = Path(__file__).parents[2]
+    found = {subprocess.run([sys.executable, "-c", code], cwd=root, env=os.environ | {"PYTHONHASHSEED": seed, "PYTHONPATH": str(root)},
+                            capture_output=True, text=True, check=True).stdout for seed in ("1", "2", "3")}
+    assert len(found) == 1 and "grobnik" in found.pop()
+
+
 def test_toxicity_needs_both_kinds_of_labels():
     with pytest.raises(ValueError, match="both toxic and ordinary"):
         toxicity.fit([], ["fine"])

@@ -112,7 +112,7 @@ class ToxicityModel:
             if ratio:
                 ratios.append(ratio)
         share = self.toxic_words / (self.toxic_words + len(words))
-        total = (len(words) - len(ratios)) * math.log1p(-share) + sum(math.log1p(share * (r - 1)) for r in ratios)
+        total = (len(words) - len(ratios)) * math.log1p(-share) + math.fsum(math.log1p(share * (r - 1)) for r in ratios)
         return max(-MOST, min(total, MOST))
 
     def score(self, text: str | None) -> float:
@@ -187,8 +187,8 @@ def fit(toxic: list[str], ordinary: list[str], settings: Settings = Settings())
     base = b"\n" + trained[-settings.dictionary_bytes :]
     starts = tuple(toxic_beginnings(toxic, ordinary, settings.cover))
     counts = Counter(word for text in toxic for word in set(LETTERS.findall(text.lower())) if word.startswith(starts))
-    # The most frequent words come last, where matches cost least.
-    words = [word.encode() for word, _ in counts.most_common()] if starts else []
+    # The most frequent words come last, where matches cost least; ties go by the word, so that every run gets the same model.
+    words = [word.encode() for word in sorted(counts, key=lambda word: (-counts[word], word))] if starts else []
     excerpt = b" ".join(reversed(words))[-settings.toxic_bytes :]
     model = ToxicityModel(base, b" " + excerpt + b" ", base[-24:])
 
@@ -208,7 +208,7 @@ def fit(toxic: list[str], ordinary: list[str], settings: Settings = Settings())
         usual = (held[1][cell] + 0.5) / (sizes[1] + 1) * (sizes[0] + 1)
         if count > 1 and cell[1] > cell[2] and math.log((count + 0.5) / usual) >= settings.least_evidence:
             extra[cell] = count + 0.5 - usual
-    found = sum(extra.values())
+    found = math.fsum(extra.values())
     if found:
         model.toxic_words = found / len(toxic)
         model.ratios = {cell: more / found / ((held[1][cell] + 0.5) / (sizes[1] + 1)) for cell, more in extra.items()}
