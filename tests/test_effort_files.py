@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import time
 from types import SimpleNamespace
@@ -77,6 +78,33 @@ def test_files_with_old_modification_times_are_not_lost(spark, odd, tmp_path):
         assert sorted(r.SAUP for r in table.collect()) == sorted(r.SAUP for r in totals.collect()) == list(range(1, saup + 1))
 
 
+@pytest.mark.parametrize("job", ["table"])
+def test_a_batch_of_many_files_is_listed_in_few_tasks(spark, odd, tmp_path, job):
+    # Delivered files made up for the test.
+    header = "delivered,Lat,Lon,SAUP,Gear,FGroup,Sector,NomActive,EffActive,NV,P,GT\n"
+    (tmp_path / "files").mkdir()
+    for saup in range(70):
+        (tmp_path / "files" / f"mapped_1990_I_{saup}.csv").write_text(
+            header + f"2020-01-01 00:00:00,0.25,0.25,{saup},Trawl,demersal,I,1.0,1.0,1.0,1.0,\n")
+    status = spark.sparkContext.statusTracker()
+
+    def stages(first):
+        return list(itertools.takewhile(lambda n: status.getStageInfo(n), itertools.count(first)))
+
+    spark.sparkContext.setJobGroup("before", "")
+    spark.range(1).count()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    last = max(stage for job_id in status.getJobIdsForGroup("before") for stage in status.getJobInfo(job_id).stageIds)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    if job == "table":
+        result = compact_effort_incremental_job(spark, str(tmp_path / "files"), out, ckpt)
+    else:
+        result = effort_by_region_stream_job(spark, str(tmp_path / "files"), odd, out, ckpt)
+    assert result.count() == 70
+    ran = stages(last + 1)
+    assert ran and max(status.getStageInfo(n).numTasks for n in ran) < 70
+
+
 def test_quoted_empty_text_and_escaped_file_names(spark, tmp_path):
     # A delivered file made up for the test, with a space, a plus and a percent sign in its name.
     header = "delivered,Lat,Lon,SAUP,Gear,FGroup,Sector,NomActive,EffActive,NV,P,GT\n"
