@@ -78,7 +78,7 @@ def test_files_with_old_modification_times_are_not_lost(spark, odd, tmp_path):
         assert sorted(r.SAUP for r in table.collect()) == sorted(r.SAUP for r in totals.collect()) == list(range(1, saup + 1))
 
 
-@pytest.mark.parametrize("job", ["table"])
+@pytest.mark.parametrize("job", ["table", "totals"])
 def test_a_batch_of_many_files_is_listed_in_few_tasks(spark, odd, tmp_path, job):
     # Delivered files made up for the test.
     header = "delivered,Lat,Lon,SAUP,Gear,FGroup,Sector,NomActive,EffActive,NV,P,GT\n"
