@@ -41,6 +41,13 @@ def test_roundtrip_check_notices_a_changed_row(spark, monkeypatch):
     assert got["missing_rows"] == got["extra_rows"] == ("2", False)
 
 
+def test_roundtrip_check_counts_both_tables_in_one_exchange_of_hashes(spark, monkeypatch):
+    wide = spark.range(2000).selectExpr("cast(id as double) AS NomActive", "sha2(cast(id as string), 512) AS text")
+    monkeypatch.setattr(checks, "effort_by_region_table", lambda *_: wide)
+    monkeypatch.setattr(type(wide), "exceptAll", None)  # it would send every whole row through two exchanges
+    assert all(r.ok for r in checks.check_roundtrip_job(spark, "").collect())
+
+
 def test_scenarios_are_compared_with_partial_exclusion_up_to_the_last_year(spark, monkeypatch):
     policy = {name: key for key, name in POLICY_NAMES.items()}
     series = spark.createDataFrame([

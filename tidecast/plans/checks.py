@@ -67,6 +67,12 @@ SELECT Year, stage, total, expected, abs(total - expected) <= 1e-9 * greatest(1.
 """
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Two 64-bit hashes for each row; the null flags tell apart rows whose nulls are in different columns."""
+    parts = [*[F.col(c) for c in rows.columns], *[F.col(c).isNull() for c in rows.columns]]
+    return rows.select(F.xxhash64(*parts).alias("first"), F.xxhash64(F.lit("second"), *parts).alias("second"))
+
+
 def check_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality report on raw effort, one row per rule, with counts and shares of all rows."""
     raw = table(spark, data_dir, "effort_cells")
@@ -79,10 +85,8 @@ def check_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("NomActive") < 0).alias("negative_NomActive"),
         F.count_if(F.col("_in_grid").isNull()).alias("unmatched_cell"),
     )
-    # Two 64-bit hashes stand for a row; the null flags tell apart rows whose nulls are in different columns.
-    parts = [*[F.col(c) for c in raw.columns], *[F.col(c).isNull() for c in raw.columns]]
     repeats = (
-        raw.groupBy(F.xxhash64(*parts), F.xxhash64(F.lit("second"), *parts)).agg(F.count(F.lit(1)).alias("c"))
+        _hashed(raw).groupBy("first", "second").agg(F.count(F.lit(1)).alias("c"))
         .agg(F.sum("c").alias("n"), F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("repeated_row"))
     )
     rules = [
@@ -137,8 +141,14 @@ def check_roundtrip_job(spark: SparkSession, data_dir: str, out_dir: str | None
     after = spark.read.parquet(out)
     n_before, total_before = written.agg(F.count(F.lit(1)), F.sum("NomActive")).first()
     n_after, total_after = after.agg(F.count(F.lit(1)), F.sum("NomActive")).first()
-    missing = written.exceptAll(after.select(*written.columns)).count()
-    extra = after.select(*written.columns).exceptAll(written).count()
+    # One pass counts the rows of both tables against each other.
+    counted = _hashed(written).withColumn("n", F.lit(1)).union(
+        _hashed(after.select(*written.columns)).withColumn("n", F.lit(-1))
+    )
+    surplus = counted.groupBy("first", "second").agg(F.sum("n").alias("n"))
+    missing, extra = surplus.agg(
+        F.coalesce(F.sum(F.greatest("n", F.lit(0))), F.lit(0)), F.coalesce(F.sum(F.greatest(-F.col("n"), F.lit(0))), F.lit(0))
+    ).first()
     schema_before = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in written.schema.fields)
     schema_after = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in after.schema.fields)
     written.unpersist()
