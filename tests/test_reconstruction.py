@@ -161,3 +161,7 @@ def test_allocated_history_follows_the_donor(spark, sf001):
     totals = rows.groupBy("Year").pivot("region_key", ["LME_4", "LME_5"]).sum("NomActive").toPandas()
     ratio = totals["LME_4"] / totals["LME_5"]
     assert len(totals) == 109 and ratio.max() - ratio.min() < 1e-9 * ratio.max()
+
+
+def test_stored_effort_holds_only_the_measures_asked_for(spark, sf001):
+    assert set(RC.reconstruction(spark, sf001).observed.columns) == {*RC.GROUPS, "Year", "NomActive", "region_key"}

@@ -29,6 +29,7 @@ from tidecast.plans.effort import effort_by_region_table
 from tidecast.plans.series import keyed_effort
 from tidecast.session import work_path
 from tidecast.sources.sinks import read_csv, write_csv, write_parquet
+from tidecast.sources.tables import EFFORT_MEASURES
 
 # Fleet groups of the global allocation, and of the regional-model allocation.
 GROUPS = ["eez_country_name", "SAUP", "Gear", "FGroup", "Sector", "LME", "fao_area"]
@@ -76,23 +77,23 @@ def observed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("region_key", region_key())
 
 
-def observed_effort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`observed_rows`, stored once as Parquet partitioned by year."""
-    rows = observed_rows(spark, data_dir)
-    cols = rows.columns
+def observed_effort(spark: SparkSession, data_dir: str, measures: Sequence[str] = EFFORT_MEASURES) -> DataFrame:
+    """:func:`observed_rows` with some of the measures, stored once as Parquet."""
+    rows = observed_rows(spark, data_dir).drop(*set(EFFORT_MEASURES).difference(measures))
     out = work_path(spark, "observed_effort")
-    write_parquet(rows, out, partition_by=["Year"])
-    return spark.read.parquet(out).withColumn("Year", F.col("Year").cast("int")).select(*cols)
+    write_parquet(rows, out)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
-def observed_effort_regional(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Effort by overlapping model region outside the unknown-EEZ group; stored once."""
+def observed_effort_regional(spark: SparkSession, data_dir: str,
+                             measures: Sequence[str] = EFFORT_MEASURES) -> DataFrame:
+    """Effort by overlapping model region outside the unknown-EEZ group, some of the measures; stored once."""
     e = effort(spark, data_dir).where(F.col("FGroup").isNotNull() & (F.col("FGroup") != UNKNOWN_EEZ))
     rows = agg.effort_by_model_region(e, table(spark, data_dir, "region_mask"), keep_unmatched=False)
-    cols = rows.columns
+    rows = rows.drop(*set(EFFORT_MEASURES).difference(measures))
     out = work_path(spark, "observed_effort_regional")
-    write_parquet(rows, out, partition_by=["Year"])
-    return spark.read.parquet(out).withColumn("Year", F.col("Year").cast("int")).select(*cols)
+    write_parquet(rows, out)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
 def catch_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,11 +146,11 @@ class Reconstruction:
 
 
 def reconstruction(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL,
-                   with_groups: bool = True) -> Reconstruction:
+                   with_groups: bool = True, measures: Sequence[str] = ("NomActive",)) -> Reconstruction:
     """Every step of the reconstruction for ``preset``, from the observed effort to the series.
 
-    With ``with_groups`` the observed effort of every fleet group is stored
-    once (allocation reads it twice) and the per-region series is summed from
+    With ``with_groups`` the observed ``measures`` of every fleet group are stored
+    once (allocation reads them twice) and the per-region series is summed from
     it; without, ``observed`` is None and the series is summed from the
     records directly, which is all the fitting needs.
     """
@@ -157,7 +158,8 @@ def reconstruction(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL,
     global_key = key == "region_key"
     catch = catch_series(spark, data_dir) if global_key else catch_series_regional(spark, data_dir)
     if with_groups:
-        observed = observed_effort(spark, data_dir) if global_key else observed_effort_regional(spark, data_dir)
+        store = observed_effort if global_key else observed_effort_regional
+        observed = store(spark, data_dir, measures)
         by_year = [key, "LME", "Year"] if global_key else [key, "Year"]
         years = observed.groupBy(*by_year).agg(sum_or_zero("NomActive").alias("NomActive"))
     else:
@@ -280,12 +282,13 @@ def region_windows(spark: SparkSession, rows: Sequence[tuple[str, int, int, int]
 
 def allocated_rows(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL,
                    shares_window: tuple[int, int] = (1950, 1960), cut_year: int = 1950,
-                   windows: DataFrame | None = None, donors: DataFrame | None = None) -> DataFrame:
+                   windows: DataFrame | None = None, donors: DataFrame | None = None,
+                   more: Sequence[str] = ("EffActive", "GT")) -> DataFrame:
     """Reconstructed totals before ``cut_year`` split over fleet groups, plus the observed rows
-    from ``cut_year`` on. ``windows`` (key, first, last, cut) gives regions their own
+    from ``cut_year`` on, which also have the measures ``more``. ``windows`` (key, first, last, cut) gives regions their own
     reference years and cut-over year; ``donors`` (target, donor) gives targets the early
     shape of their donor's series."""
-    r = reconstruction(spark, data_dir, preset)
+    r = reconstruction(spark, data_dir, preset, measures=["NomActive", *more])
     key = preset.key
     groups = GROUPS if key == "region_key" else REGIONAL_GROUPS
     shares = R.allocation_shares(r.observed, groups, *shares_window, key=key, windows=windows)
@@ -294,14 +297,13 @@ def allocated_rows(spark: SparkSession, data_dir: str, preset: Preset = GLOBAL,
         policy_series = keep(R.with_borrowed(policy_series, R.borrow_trend(policy_series, donors, key=key), key))
     hist = R.allocate(policy_series, shares, groups, cut_year, key=key, windows=windows,
                       keep_unshared=preset.keep_unshared).withColumn("source", F.lit("allocated"))
-    measures = [c for c in ("EffActive", "GT") if c in r.observed.columns]
-    for m in measures:
+    for m in more:
         hist = hist.withColumn(m, F.lit(None).cast("double"))
     observed = R.with_allocation_window(r.observed, windows, key)
     obs = observed.where(F.col("Year") >= F.coalesce("_cut", F.lit(cut_year))).select(
-        key, *groups, "Year", "NomActive", *measures, F.lit("observed").alias("source")
+        key, *groups, "Year", "NomActive", *more, F.lit("observed").alias("source")
     )
-    return hist.select(key, *groups, "Year", "NomActive", *measures, "source").unionByName(obs)
+    return hist.select(key, *groups, "Year", "NomActive", *more, "source").unionByName(obs)
 
 
 def allocate_effort_job(spark: SparkSession, data_dir: str, windows: DataFrame | None = None,
@@ -361,7 +363,7 @@ def release_eez_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     reduced to fleet groups, so the aggregate combines map-side into at most
     zones x years rows.
     """
-    rows = allocated_rows(spark, data_dir)
+    rows = allocated_rows(spark, data_dir, more=())
     return (
         rows.groupBy(eez_region_key().alias("eez_key"), "Year")
         .agg(sum_or_zero("NomActive").alias("NomActive"))
@@ -373,7 +375,7 @@ def release_hierarchy_totals_job(spark: SparkSession, data_dir: str) -> DataFram
     """Nominal effort of the release (allocated history and observed years) per LME, per EEZ,
     per FAO area and overall, in one table: after allocation each grouping must still sum to
     the same total. One pass over the allocated rows with grouping sets."""
-    return agg.hierarchy_totals(allocated_rows(spark, data_dir))
+    return agg.hierarchy_totals(allocated_rows(spark, data_dir, more=()))
 
 
 def _release_sort():
@@ -384,7 +386,7 @@ def release_effort_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                        last_year: int = 2010) -> DataFrame:
     """Effort release: allocated historical and observed effort up to ``last_year`` with phase
     labels, in release column order, written as CSV sorted by LME, EEZ and year."""
-    rows = allocated_rows(spark, data_dir).where(F.col("Year") <= last_year).withColumn(
+    rows = allocated_rows(spark, data_dir, more=()).where(F.col("Year") <= last_year).withColumn(
         "Phase", release_phase("Year")
     )
     release = rows.select(*RELEASE_EFFORT_COLUMNS)
@@ -397,7 +399,7 @@ def release_effort_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 def release_effort_regional_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Regional-model effort release: allocated and observed effort per model region with phase
     labels and no year cut, stored as Parquet."""
-    rows = allocated_rows(spark, data_dir, REGIONAL).withColumn("Phase", release_phase("Year"))
+    rows = allocated_rows(spark, data_dir, REGIONAL, more=()).withColumn("Phase", release_phase("Year"))
     release = rows.select(*RELEASE_EFFORT_REGIONAL_COLUMNS)
     out = out_dir or work_path(spark, "release_effort_regional")
     write_parquet(release, out)

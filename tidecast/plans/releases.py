@@ -69,7 +69,7 @@ def release_region_series_versions_job(spark: SparkSession, data_dir: str, previ
 
     The new totals are the allocated history, then the observed records; years without values are null.
     """
-    history = allocated_rows(spark, data_dir).where(F.col("source") == "allocated").select("region_key", "Year", "NomActive")
+    history = allocated_rows(spark, data_dir, more=()).where(F.col("source") == "allocated").select("region_key", "Year", "NomActive")
     seen = keyed_effort(spark, data_dir).select("region_key", "Year", "NomActive").where(F.col("Year") <= last)
     new = history.join(seen.select("region_key").distinct(), "region_key", "left_semi").unionByName(seen)
     old = _release(spark, data_dir, previous).select(
