@@ -14,7 +14,7 @@ from tidecast import session
 from tidecast.plans.effort import EFFORT_BY_REGION_COLUMNS
 from tidecast.plans.ingest import compact_effort_incremental_job, effort_by_region_stream_job, ingest_effort_files_job
 from tidecast.sources.effort_files import EFFORT_TABLE_COLUMNS, read_effort_files
-from tidecast.sources.sinks import read_csv, write_csv
+from tidecast.sources.sinks import read_csv, read_sorted_csv, write_csv
 
 
 def test_empty_delivery_gives_an_empty_aggregate(spark, odd, tmp_path):
@@ -120,6 +120,18 @@ def test_csv_keeps_padded_empty_and_null_text_apart(spark, tmp_path):
     assert sorted(map(tuple, read_csv(spark, str(tmp_path / "out"), schema).collect())) == rows
 
 
+def test_a_sorted_csv_is_read_in_its_order_without_sorting_again(spark, tmp_path):
+    rows = spark.range(50_000).selectExpr("cast(hash(id) as int) AS k", "cast(id as string) AS t")
+    out = str(tmp_path / "a folder")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several part files in spite of few rows
+    write_csv(rows.repartition(7), out, sort_by=["k"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = read_sorted_csv(spark, out, rows.schema)
+    assert len(stored.inputFiles()) > 1 and all(file.endswith(".csv.gz") for file in stored.inputFiles())
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in stored.collect()] == [tuple(r) for r in rows.orderBy("k").collect()]
+
+
 def test_a_cluster_needs_a_shared_checkpoint_folder():
     conf = SimpleNamespace(get=lambda key, default: default)
     context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None, getConf=lambda: conf)

@@ -19,7 +19,7 @@ from tidecast.plans.common import (
     table,
 )
 from tidecast.session import work_path
-from tidecast.sources.sinks import read_csv, write_csv, write_parquet
+from tidecast.sources.sinks import read_sorted_csv, write_csv, write_parquet
 from tidecast.sources.tables import CATCH_MEASURES
 
 CATCH_BY_REGION_COLUMNS = [
@@ -117,7 +117,7 @@ def release_catch_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     release = labelled.where(F.col("Year") <= last_year).select(*RELEASE_CATCH_COLUMNS)
     out = out_dir or work_path(spark, "release_catch")
     write_csv(release, out, sort_by=release_sort())
-    return read_csv(spark, out, RELEASE_CATCH_SCHEMA).orderBy(*release_sort())
+    return read_sorted_csv(spark, out, RELEASE_CATCH_SCHEMA)
 
 
 RELEASE_CATCH_SQL = f"""

@@ -28,7 +28,7 @@ from tidecast.plans.common import EEZ_MASK_SQL, EFFORT_ROWS_SQL, effort, grid_ce
 from tidecast.plans.effort import effort_by_region_table
 from tidecast.plans.series import keyed_effort
 from tidecast.session import work_path
-from tidecast.sources.sinks import read_csv, write_csv, write_parquet
+from tidecast.sources.sinks import read_sorted_csv, write_csv, write_parquet
 from tidecast.sources.tables import EFFORT_MEASURES
 
 # Fleet groups of the global allocation, and of the regional-model allocation.
@@ -392,8 +392,7 @@ def release_effort_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     release = rows.select(*RELEASE_EFFORT_COLUMNS)
     out = out_dir or work_path(spark, "release_effort")
     write_csv(release, out, sort_by=_release_sort())
-    schema = release.schema
-    return read_csv(spark, out, schema).orderBy(*_release_sort())
+    return read_sorted_csv(spark, out, release.schema)
 
 
 def release_effort_regional_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ every value.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -31,7 +32,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), dy
 
 
 def write_csv(df: DataFrame, path: str, sort_by: Sequence = ()) -> None:
-    """Write ``df`` as CSV with a header row.
+    """Write ``df`` as gzipped CSV with a header row.
 
     Doubles are written in their shortest exact form, so no precision is
     lost. With ``sort_by`` the rows are range-partitioned and sorted, and the
@@ -41,6 +42,7 @@ def write_csv(df: DataFrame, path: str, sort_by: Sequence = ()) -> None:
     (
         data.write.mode("overwrite")
         .option("header", True)
+        .option("compression", "gzip")
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
@@ -58,3 +60,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("emptyValue", "")
         .csv(path)
     )
+
+
+def read_sorted_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV written with ``sort_by``, its rows in their stored order.
+
+    The part files follow each other by name, each read by one task (gzip is
+    not split), so the rows are not sorted and shuffled a second time.
+    """
+    stored = read_csv(spark, path, schema)
+    parts = [read_csv(spark, unquote(file), schema) for file in sorted(stored.inputFiles())] or [stored]
+    while len(parts) > 1:  # in pairs, so that no plan is analysed once per file
+        parts = [parts[i].union(parts[i + 1]) if i + 1 < len(parts) else parts[i] for i in range(0, len(parts), 2)]
+    return parts[0]
