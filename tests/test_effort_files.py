@@ -113,6 +113,16 @@ def test_quoted_empty_text_and_escaped_file_names(spark, tmp_path):
     assert (row.source_file, row.Year, row.Gear, row.Sector) == ("mapped 1990+5%_I_1.csv", 1990, "", None)
 
 
+def test_each_file_is_parsed_as_one_stream(spark, tmp_path):
+    # A delivered file made up for the test: Windows line ends, an empty line and quoted text with a line break.
+    lines = ["delivered,Lat,Lon,SAUP,Gear,FGroup,Sector,NomActive,EffActive,NV,P,GT",
+             '2020-01-01 00:00:00,0.25,0.25,1,"Trawl,\ndeep",demersal, I ,1.0,1.0,1.0,1.0,', "",
+             "2020-01-01 00:00:00,0.25,0.25,2,Trawl,demersal,I,1.0,1.0,1.0,1.0,2.0", ""]
+    (tmp_path / "mapped_1990_I_1.csv").write_bytes("\r\n".join(lines).encode())
+    rows = read_effort_files(spark, str(tmp_path)).orderBy("SAUP").collect()
+    assert [(r.Gear, r.Sector, r.GT) for r in rows] == [("Trawl,\ndeep", " I ", None), ("Trawl", "I", 2.0)]
+
+
 def test_csv_keeps_padded_empty_and_null_text_apart(spark, tmp_path):
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("t", T.StringType())])
     rows = [(1, "  padded "), (2, ""), (3, None), (4, 'a "quoted", text'), (5, " ")]
