@@ -105,6 +105,24 @@ def test_a_batch_of_many_files_is_listed_in_few_tasks(spark, odd, tmp_path, job)
     assert ran and max(status.getStageInfo(n).numTasks for n in ran) < 70
 
 
+def test_small_files_are_stored_by_few_tasks(spark, tmp_path):
+    # Delivered files made up for the test, three times as many as 32 a task would give every core.
+    header = "delivered,Lat,Lon,SAUP,Gear,FGroup,Sector,NomActive,EffActive,NV,P,GT\n"
+    cores = spark.sparkContext.defaultParallelism
+    (tmp_path / "files").mkdir()
+    for saup in range(96 * cores):
+        (tmp_path / "files" / f"mapped_1990_I_{saup}.csv").write_text(
+            header + f"2020-01-01 00:00:00,0.25,0.25,{saup},Trawl,demersal,I,1.0,1.0,1.0,1.0,\n")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.sparkContext.setJobGroup("store small files", "")
+    stored = ingest_effort_files_job(spark, str(tmp_path / "files"), str(tmp_path / "table"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(n) for job in status.getJobIdsForGroup("store small files") for n in status.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) < 2 * max(cores, 8)
+    assert stored.count() == 96 * cores and spark.conf.get("spark.sql.files.openCostInBytes") == before
+
+
 def test_quoted_empty_text_and_escaped_file_names(spark, tmp_path):
     # A delivered file made up for the test, with a space, a plus and a percent sign in its name.
     header = "delivered,Lat,Lon,SAUP,Gear,FGroup,Sector,NomActive,EffActive,NV,P,GT\n"
