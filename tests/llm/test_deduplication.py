@@ -2,11 +2,12 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 
 from tidecast.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
-from tidecast.llm.near_dedup import SLOTS, drop_near_duplicates, near_duplicates, rarest, similar_pairs
+from tidecast.llm.near_dedup import SLOTS, _open_buckets, drop_near_duplicates, near_duplicates, rarest, similar_pairs
 from tidecast.llm.shingles import shingle_sets
 from tidecast.session import work_path
 
@@ -119,6 +120,24 @@ def test_shingles_and_block_comparison_match_sets():
     assert (similar_pairs(some, some) == np.array(expected)).all()
 
 
+def test_hashing_many_texts_takes_little_memory():
+    text = " ".join(WORDS * 15)
+    tracemalloc.start()
+    sets = shingle_sets([f"{k} {text}" for k in range(1500)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(sets) == 1500
+    assert peak < 16 << 20
+
+
+def test_buckets_with_the_same_texts_are_compared_once(spark):
+    buckets = {1: [5, 6, 7], 2: [5, 6, 7], 3: [5, 6, 8], 4: [5, 5, 6], 5: [7, 7, 6], 6: [5, 9]}
+    root = {9: 5}
+    rows = [(bucket, key, root.get(key, key)) for bucket, keys in buckets.items() for key in keys]
+    found = _open_buckets(spark.createDataFrame(rows, "bucket long, id long, root long"), "open").collect()
+    assert sorted((r.bucket, r.members) for r in found) == [(1, 3), (3, 3), (4, 3), (5, 3)]
+
+
 def test_exact_duplicates_match_brute_force(spark):
     rng = random.Random(2)
     texts = [None, "", "", "a", "A", "a ", "é", "é", "x" * 300 + "y", "x" * 300 + "z", "x" * 300 + "y"]

@@ -6,9 +6,10 @@ texts with a similarity of 0.75 candidates with a probability over 0.99999.
 
 Texts with equal shingle sets form one class and go on as one. Within a bucket
 of a band, every text is first compared with the bucket's smallest id only, so
-large groups of copies cost one comparison each. Buckets that still hold texts
-of several groups are then compared across groups; texts already in the same
-group are not compared again. Small buckets are compared whole. Large ones often
+large groups of copies cost one comparison each. If the bucket's other texts are
+still of several groups, these are then compared with each other; texts already
+in the same group are not compared again, and of buckets with the same texts only
+one is. Small buckets are compared whole. Large ones often
 come from boilerplate that unrelated texts share, so their texts are dealt anew
 by their rarest shingles: two texts with a similarity of 0.75 share at least
 three quarters of the larger set, hence one of the rarest quarter (plus one) of
@@ -131,14 +132,33 @@ def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int
     return (shared * 100 >= (sizes - shared) * percent) & (shared > 0)
 
 
+def _compare_bucket(percent: int):
+    """Links between the groups of one small bucket; one row per pair of groups."""
+
+    def run(bucket: pa.Table) -> pa.Table:
+        roots = bucket["root"].to_numpy()
+        sets = [found for part in bucket["shingles"].chunks for found in _unpacked(part)]
+        names, counts = np.unique(roots, return_counts=True)
+        # The largest group's texts are compared with the others' only.
+        strays = np.flatnonzero(roots != names[counts.argmax()])
+        found = similar_pairs([sets[k] for k in strays], sets, percent) & (roots[strays][:, None] != roots[None, :])
+        links = {(int(roots[strays[i]]), int(roots[j])) for i, j in zip(*np.nonzero(found), strict=True)}
+        return pa.table([pa.array([pair[k] for pair in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return run
+
+
+def _unpacked(sets: pa.ListArray) -> list[np.ndarray]:
+    edges, values = sets.offsets.to_numpy(), sets.values.to_numpy()
+    return [values[s:e] for s, e in zip(edges[:-1], edges[1:], strict=True)]
+
+
 def _compare_blocks(percent: int):
     """Links between groups found by comparing two blocks of texts; one row per pair of groups."""
 
     def unpack(column: pa.ListArray, row: int) -> tuple[np.ndarray, list[np.ndarray]]:
         members = column[row].values
-        shingles = members.field("shingles")
-        edges, values = shingles.offsets.to_numpy(), shingles.values.to_numpy()
-        return members.field("root").to_numpy(), [values[s:e] for s, e in zip(edges[:-1], edges[1:], strict=True)]
+        return members.field("root").to_numpy(), _unpacked(members.field("shingles"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,9 +187,7 @@ def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int = PERCENT) ->
 def _rare_buckets(counts: np.ndarray, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = batch.column(2)
-            edges, values = sets.offsets.to_numpy(), sets.values.to_numpy()
-            found = [rarest(values[s:e], counts, percent) for s, e in zip(edges[:-1], edges[1:], strict=True)]
+            found = [rarest(shingles, counts, percent) for shingles in _unpacked(batch.column(2))]
             owner = pa.array(np.repeat(np.arange(len(found)), [len(keys) for keys in found]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([np.empty(0, np.int64), *found])), batch.column(0).take(owner),
@@ -188,12 +206,13 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
 
 
 def _open_buckets(grouped: DataFrame, name: str) -> DataFrame:
-    """Buckets with texts of several groups: their size, their largest group and a digest of their texts."""
+    """Buckets with texts of several groups, one of those with the same texts: their size and their largest group."""
     return stored(
-        grouped.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("texts"))
+        grouped.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("texts"))
         .groupBy("bucket").agg(F.max_by("root", F.struct("size", "root")).alias("largest"), F.sum("size").alias("members"),
-                               F.bit_xor("texts").alias("texts"), F.count("*").alias("groups"))
-        .where("groups > 1").drop("groups"), name)
+                               F.sum("texts").alias("texts"), F.count("*").alias("groups"))
+        .where("groups > 1").groupBy("texts", "members").agg(F.min_by(F.struct("bucket", "largest"), "bucket").alias("one"))
+        .select("one.*", "members"), name)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH,
@@ -226,24 +245,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ).where(similar(F.col("shingles"), F.col("hub_shingles"), percent))
     first = stored(components(confirmed.select(F.col("id").alias("a"), F.col("hub").alias("b"))), "groups")
 
-    grouped = stored(members.join(small(first), F.col("id") == F.col("node"), "left").select(
+    # A bucket's hub has met all its other texts, so only these are left to compare.
+    grouped = stored(members.where("id != hub").join(small(first), F.col("id") == F.col("node"), "left").select(
         F.col("band").alias("bucket"), "id", F.coalesce("root", "id").alias("root")), "grouped-members")
     unresolved = stored(grouped.join(small(_open_buckets(grouped, "open-buckets")), "bucket"), "unresolved")
     large = stored(unresolved.where(F.col("members") > BLOCK).select("id", "root").distinct().join(sets, "id"), "large-buckets")
     dealt = stored(large.mapInArrow(_rare_buckets(_shingle_counts(large), percent), "bucket long, id long, root long"), "rare-buckets")
-    # Buckets of the same texts need comparing once.
-    rare = stored(_open_buckets(dealt, "open-rare-buckets").groupBy("texts", "members").agg(
-        F.min_by(F.struct("bucket", "largest"), "bucket").alias("one")).select("one.*", "members"), "distinct-rare-buckets")
-    compared = unresolved.where(F.col("members") <= BLOCK).select("bucket", "id", "root", "largest", "members").unionByName(
-        dealt.join(small(rare), "bucket"))
+    rare = dealt.join(small(_open_buckets(dealt, "open-rare-buckets")), "bucket")
+
+    whole = unresolved.unionByName(rare).where(F.col("members") <= BLOCK).select("bucket", "id", "root")
+    within = whole.join(sets, "id").select("bucket", "root", "shingles").groupBy("bucket").applyInArrow(
+        _compare_bucket(percent), "a long, b long")
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK))
-    rows = compared.withColumn("block", block).join(sets, "id")
+    rows = rare.where(F.col("members") > BLOCK).withColumn("block", block).join(sets, "id")
     packed = F.collect_list(F.struct("root", "shingles"))
     every = rows.groupBy("bucket", "block").agg(packed.alias("every"))
     strays = rows.where("root != largest").groupBy("bucket", "block").agg(packed.alias("strays"))
     across = strays.drop("block").join(every.drop("block"), "bucket").select("strays", "every").mapInArrow(
         _compare_blocks(percent), "a long, b long")
-    second = stored(components(across), "merged-groups").select(F.col("node").alias("root"), F.col("root").alias("merged"))
+    second = stored(components(within.unionByName(across)), "merged-groups").select(F.col("node").alias("root"), F.col("root").alias("merged"))
 
     result = (
         classed.select("id", "n_shingles", "first")

@@ -23,7 +23,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _MIX_A, _MIX_B = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
-_BLOCK = 1 << 20  # bytes hashed at once; a longer text is a block of its own
+_BLOCK = 1 << 17  # bytes hashed at once, each with several 64-bit values; a longer text is a block of its own
 
 
 def mix(values: np.ndarray) -> np.ndarray:
